@@ -32,7 +32,8 @@ def cosine(a: Column, b: Column) -> Column:
     denom = norm(a) * norm(b)
     raw = F.when(a.isNull() | b.isNull() | (F.size(a) == 0) | (F.size(b) == 0), None) \
         .when(denom > 0, dot(a, b) / denom)
-    return F.coalesce(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)), F.lit(0.0))
+    # greatest/least skip NULLs, so clamp only a defined similarity
+    return F.when(raw.isNull(), F.lit(0.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
 
 
 def one_hot(index: Column, width: Column) -> Column:

@@ -193,3 +193,116 @@ def ranked_recommendations_full(spark: SparkSession, data_dir: str, n: int = 10,
         F.lit(None).cast("string").alias("segment"), F.lit("popularity").alias("top_reason"),
         F.lit("cold_start").alias("source"))
     return model_part.unionByName(cold)
+
+
+# Reference SQL (DuckDB dialect) of the deterministic recommendation jobs.
+REVIEW_INTERACTIONS_SQL = """
+SELECT o.customer_id, i.product_id, o.order_id, o.order_purchase_timestamp,
+  CAST(r.review_score AS DOUBLE) AS review_score
+FROM orders_dataset o
+JOIN order_items_dataset i ON o.order_id = i.order_id
+JOIN order_reviews_dataset r ON o.order_id = r.order_id
+WHERE o.customer_id IS NOT NULL AND i.product_id IS NOT NULL AND o.order_id IS NOT NULL
+  AND o.order_purchase_timestamp IS NOT NULL AND r.review_score IS NOT NULL
+"""
+
+TRANSLATED_SQL = """
+SELECT p.product_id, coalesce(p.product_category_name, 'unknown') AS product_category_name,
+  coalesce(t.product_category_name_english, 'unknown') AS product_category_name_english,
+  p.product_weight_g
+FROM products_dataset p
+LEFT JOIN product_category_name_translation t ON p.product_category_name = t.product_category_name
+"""
+
+CUSTOMER_INDEX_SQL = f"""
+WITH ri AS ({REVIEW_INTERACTIONS_SQL})
+SELECT 'user' AS kind, customer_id AS id,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, customer_id) - 1 AS INTEGER) AS idx, count(*) AS row_count
+FROM ri GROUP BY customer_id
+UNION ALL
+SELECT 'item', product_id, CAST(row_number() OVER (ORDER BY count(*) DESC, product_id) - 1 AS INTEGER),
+  count(*)
+FROM ri GROUP BY product_id"""
+
+CATEGORY_ONE_HOT_SQL = f"""
+WITH tr AS ({TRANSLATED_SQL}),
+ci AS (SELECT product_category_name_english AS e,
+         row_number() OVER (ORDER BY count(*) DESC, product_category_name_english) - 1 AS idx,
+         count(*) OVER () AS c
+       FROM tr GROUP BY product_category_name_english)
+SELECT tr.product_id, tr.product_category_name_english, CAST(ci.idx AS INTEGER) AS category_index,
+  list_transform(range(ci.c - 1), lambda i: CASE WHEN i = ci.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)
+    AS one_hot
+FROM tr JOIN ci ON tr.product_category_name_english = ci.e"""
+
+PRODUCT_VECTORS_SQL = f"""
+WITH oh AS ({CATEGORY_ONE_HOT_SQL.replace('SELECT tr.product_id,', 'SELECT tr.product_weight_g, tr.product_id,')})
+SELECT product_id, list_concat(one_hot, [CAST(product_weight_g AS DOUBLE)]) AS features
+FROM oh WHERE product_weight_g IS NOT NULL AND NOT isnan(product_weight_g)"""
+
+USER_PROFILES_SQL = f"""
+WITH ri AS ({REVIEW_INTERACTIONS_SQL}), pv AS ({PRODUCT_VECTORS_SQL}),
+j AS (SELECT ri.customer_id, pv.features FROM ri JOIN pv ON ri.product_id = pv.product_id),
+e AS (SELECT customer_id, unnest(features) AS x, generate_subscripts(features, 1) AS pos FROM j),
+m AS (SELECT customer_id, pos, avg(x) AS v FROM e GROUP BY customer_id, pos)
+SELECT customer_id, list(v ORDER BY pos) AS profile FROM m GROUP BY customer_id"""
+
+CONTENT_SCORES_SQL = f"""
+WITH ri AS ({REVIEW_INTERACTIONS_SQL}), up AS ({USER_PROFILES_SQL}),
+pv AS (SELECT product_id, first(features) AS features FROM ({PRODUCT_VECTORS_SQL}) GROUP BY product_id),
+pairs AS (SELECT DISTINCT customer_id, product_id FROM ri),
+j AS (SELECT pairs.customer_id, pairs.product_id, up.profile AS a, pv.features AS b
+      FROM pairs LEFT JOIN up ON pairs.customer_id = up.customer_id
+      LEFT JOIN pv ON pairs.product_id = pv.product_id)
+SELECT customer_id, product_id,
+  CASE WHEN a IS NULL OR b IS NULL OR len(a) = 0 OR len(b) = 0
+         OR list_dot_product(a, a) = 0 OR list_dot_product(b, b) = 0 THEN 0.0
+       ELSE greatest(-1.0, least(1.0,
+         list_dot_product(a, b) / (sqrt(list_dot_product(a, a)) * sqrt(list_dot_product(b, b))))) END
+    AS content_score
+FROM j"""
+
+REVIEW_RFM_SEGMENTS_SQL = f"""
+WITH ri AS ({REVIEW_INTERACTIONS_SQL}),
+a AS (SELECT CAST(max(order_purchase_timestamp) AS DATE) AS anchor FROM ri),
+p AS (SELECT customer_id, max(order_purchase_timestamp) AS last, count(DISTINCT order_id) AS frequency,
+        sum(review_score) AS monetary FROM ri GROUP BY customer_id)
+SELECT customer_id, CAST(date_diff('day', CAST(last AS DATE), anchor) AS INTEGER) AS recency, frequency,
+  monetary, CASE WHEN frequency > 1 THEN 'VIP'
+    WHEN date_diff('day', CAST(last AS DATE), anchor) < 60 THEN 'Loyal' ELSE 'Normal' END AS segment
+FROM p, a"""
+
+FAVOURITE_CATEGORY_SQL = """
+WITH b AS (SELECT o.customer_id, p.product_category_name AS cat
+           FROM orders_dataset o JOIN order_items_dataset i ON o.order_id = i.order_id
+           JOIN products_dataset p ON i.product_id = p.product_id
+           WHERE p.product_category_name IS NOT NULL),
+c AS (SELECT customer_id, cat, count(*) AS n,
+        row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, cat) AS r
+      FROM b GROUP BY customer_id, cat)
+SELECT cu.customer_id, coalesce(c.cat, 'cool_stuff') AS favourite_category,
+  coalesce(c.n, 0) AS purchase_count
+FROM customers_dataset cu LEFT JOIN c ON cu.customer_id = c.customer_id AND c.r = 1"""
+
+CATEGORY_SUGGESTIONS_SQL = f"""
+WITH fav AS ({FAVOURITE_CATEGORY_SQL}),
+pop AS (SELECT product_id, count(*) AS n FROM order_items_dataset GROUP BY product_id),
+cat AS (SELECT DISTINCT p.product_id, p.product_category_name FROM products_dataset p
+        WHERE p.product_category_name IS NOT NULL),
+top AS (SELECT cat.product_id, cat.product_category_name, coalesce(pop.n, 0) AS purchase_count,
+          row_number() OVER (PARTITION BY cat.product_category_name
+                             ORDER BY coalesce(pop.n, 0) DESC, cat.product_id) AS rank
+        FROM cat LEFT JOIN pop ON cat.product_id = pop.product_id)
+SELECT fav.customer_id, CAST(top.rank AS INTEGER) AS rank, top.product_id, top.product_category_name,
+  top.purchase_count
+FROM fav JOIN top ON fav.favourite_category = top.product_category_name WHERE top.rank <= 3"""
+
+COLD_START_SQL = f"""
+WITH ri AS ({REVIEW_INTERACTIONS_SQL}),
+unknown AS (SELECT customer_id FROM customers_dataset
+            WHERE customer_id NOT IN (SELECT customer_id FROM ri)),
+top AS (SELECT product_id, count(*) AS purchase_count,
+          row_number() OVER (ORDER BY count(*) DESC, product_id) AS rank
+        FROM order_items_dataset GROUP BY product_id)
+SELECT u.customer_id, t.product_id, CAST(t.rank AS INTEGER) AS rank, t.purchase_count
+FROM unknown u, top t WHERE t.rank <= 20"""

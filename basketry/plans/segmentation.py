@@ -65,7 +65,7 @@ WHERE o.order_status = 'delivered'
   AND o.order_purchase_timestamp IS NOT NULL AND i.order_item_id IS NOT NULL
 """
 
-RFM_SEGMENTS_GOLD_SQL = f"WITH silver AS ({CLEAN_ORDERS_SQL}) {RFM_SEGMENTS_FROM_SILVER_SQL}"
+RFM_SEGMENTS_GOLD_SQL = f"WITH silver AS ({CLEAN_ORDERS_SQL}), " + RFM_SEGMENTS_FROM_SILVER_SQL.strip()[len("WITH "):]
 
 
 def clean_orders_silver(spark: SparkSession, data_dir: str, validation: bool = True) -> DataFrame:
@@ -152,3 +152,34 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers are in each RFM segment, and what they are worth."""
     return rfm.segment_summary(rfm.rfm_segments(silver_lines(spark, data_dir)))
+
+
+# Reference SQL (DuckDB dialect) of the other segmentation jobs.
+_GOLD = f"WITH gold AS ({RFM_SEGMENTS_GOLD_SQL})"
+
+SEGMENT_ACTIVITY_SQL = f"""{_GOLD}
+SELECT customer_id, recency, frequency,
+  CASE WHEN frequency > 1 THEN 'VIP' WHEN recency < 60 THEN 'Loyal' ELSE 'Normal' END AS segment
+FROM gold"""
+
+TABLE_SHAPE_SQL = f"SELECT count(*) AS row_count, CAST(19 AS INTEGER) AS column_count FROM ({CLEAN_ORDERS_SQL})"
+
+STANDARDIZE_SQL = f"""{_GOLD},
+g AS (SELECT * FROM gold WHERE customer_id IS NOT NULL),
+s AS (SELECT avg(recency) AS mr, stddev_samp(recency) AS sr, avg(frequency) AS mf,
+        stddev_samp(frequency) AS sf, avg(monetary) AS mm, stddev_samp(monetary) AS sm FROM g)
+SELECT customer_id,
+  CASE WHEN sr IS NULL OR sr = 0 THEN 0.0 ELSE (recency - mr) / sr END AS recency_z,
+  CASE WHEN sf IS NULL OR sf = 0 THEN 0.0 ELSE (frequency - mf) / sf END AS frequency_z,
+  CASE WHEN sm IS NULL OR sm = 0 THEN 0.0 ELSE (monetary - mm) / sm END AS monetary_z
+FROM g, s"""
+
+SEGMENT_SUMMARY_SQL = f"""{_GOLD}
+SELECT segment, count(*) AS customers, sum(monetary) AS monetary_sum, avg(monetary) AS monetary_mean,
+  avg(recency) AS recency_mean, avg(frequency) AS frequency_mean
+FROM gold GROUP BY segment ORDER BY customers DESC, segment"""
+
+SEGMENTATION_ENTRY_SQL = f"""{_GOLD}
+SELECT 'clean_orders' AS table_name, (SELECT count(*) FROM ({CLEAN_ORDERS_SQL})) AS row_count
+UNION ALL SELECT 'rfm', (SELECT count(*) FROM gold)
+UNION ALL SELECT 'clusters', (SELECT count(*) FROM gold WHERE customer_id IS NOT NULL)"""

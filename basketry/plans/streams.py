@@ -35,7 +35,7 @@ def ingest_feed(spark: SparkSession, data_dir: str, name: str = "orders_dataset"
     target = warehouse_path(spark, "bronze.db", name)
     ck = checkpoint_path(spark, "ingest", _key(source, target), name)
     ingest.ingest_feed(spark, name, source, ck, layer="bronze", fmt="parquet")
-    return spark.table(f"bronze.{name}")
+    return ingest.bronze_table(spark, name)
 
 
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,16 @@ def clean_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the streamed monthly revenue table up to date and return it."""
     silver_path = _silver_stream(spark, data_dir, "clean_orders_for_revenue")
-    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
-    table = "gold.monthly_revenue_stream"
-    ck = checkpoint_path(spark, "monthly_revenue", _key(silver_path, warehouse_path(spark, "gold.db", table)))
-    incremental.run_monthly_revenue_stream(spark, silver_path, table, ck)
-    return spark.table(table).orderBy("purchase_year", "purchase_yearmonth")
+    result = warehouse_path(spark, "gold.db", "monthly_revenue_stream")
+    ck = checkpoint_path(spark, "monthly_revenue", _key(silver_path, result))
+    incremental.run_monthly_revenue_stream(spark, silver_path, result, ck)
+    return spark.read.parquet(result).orderBy("purchase_year", "purchase_yearmonth")
+
+
+# Reference SQL (DuckDB dialect): once all files are processed, a bronze
+# table holds its feed unchanged, and the streamed silver lines and monthly
+# report equal their batch counterparts.
+INGEST_FEED_SQL = "SELECT * FROM orders_dataset"
+
+INGEST_ALL_FEEDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS bronze_rows FROM {name}" for name in FEEDS)

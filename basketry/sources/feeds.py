@@ -44,6 +44,11 @@ FEED_SCHEMAS: dict[str, str] = {
 FEEDS = tuple(FEED_SCHEMAS)
 
 
+def feed_columns(name: str) -> list[str]:
+    """Column names of a feed, in file order (no session needed)."""
+    return [part.strip().split(" ")[0] for part in FEED_SCHEMAS[name].split(",")]
+
+
 def feed_schema(name: str) -> StructType:
     """The declared schema of a feed as a StructType."""
     return StructType.fromDDL(FEED_SCHEMAS[name])

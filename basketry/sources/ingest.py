@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.sources.feeds import FEEDS, feed_schema
-from basketry.sources.sinks import table_name
+from basketry.sources.sinks import register_table, table_location, table_name
 
 
 def feed_stream(spark: SparkSession, name: str, source: str, fmt: str = "csv",
@@ -37,20 +37,24 @@ def ingest_feed(spark: SparkSession, name: str, source: str, checkpoint_dir: str
 
     ``checkpoint_dir`` is this feed's own checkpoint folder.
     """
-    if layer:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    target = table_name(layer, table or name)
+    location = table_location(spark, layer, table or name)
     stream = feed_stream(spark, name, source, fmt, max_files_per_trigger)
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .queryName(f"ingest_{(table or name)}")
-             .toTable(target))
+             .start(location))
     if not start_only:
         query.awaitTermination()
+        register_table(spark, layer, table or name, location)
     return query
 
 
+def bronze_table(spark: SparkSession, name: str, layer: str | None = "bronze") -> DataFrame:
+    """Rows of a bronze table, read through the sink's log of committed files."""
+    return spark.read.parquet(table_location(spark, layer, name))
+
+
 def ingest_all(spark: SparkSession, sources: dict[str, str], checkpoint_root: str,
                layer: str | None = "bronze", fmt: str = "csv",
                feeds: Iterable[str] = FEEDS) -> DataFrame:
@@ -67,7 +71,9 @@ def ingest_all(spark: SparkSession, sources: dict[str, str], checkpoint_root: st
             errors.append((name, exc))
     if errors:
         raise RuntimeError(f"feeds failed: {[n for n, _ in errors]}") from errors[0][1]
-    counts = [spark.table(table_name(layer, name)).agg(F.count("*").alias("bronze_rows"))
+    for name in queries:
+        register_table(spark, layer, name, table_location(spark, layer, name))
+    counts = [bronze_table(spark, name, layer).agg(F.count("*").alias("bronze_rows"))
               .select(F.lit(name).alias("table_name"), "bronze_rows") for name in queries]
     out = counts[0]
     for c in counts[1:]:

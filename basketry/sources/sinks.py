@@ -6,28 +6,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.session import warehouse_path
+
 
 def table_name(layer: str | None, name: str) -> str:
     """``layer.name`` (a database per layer), or ``name`` alone."""
     return f"{layer}.{name}" if layer else name
 
 
+def table_location(spark: SparkSession, layer: str | None, name: str) -> str:
+    """Folder of a layer's table below the warehouse: ``{warehouse}/{layer}.db/{name}``."""
+    return warehouse_path(spark, f"{layer}.db", name) if layer else warehouse_path(spark, name)
+
+
+def register_table(spark: SparkSession, layer: str | None, name: str, location: str) -> str:
+    """Make the Parquet folder ``location`` known to the catalog as ``layer.name``."""
+    if layer:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    full = table_name(layer, name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {full}")
+    return full
+
+
 def save_table(df: DataFrame, name: str, layer: str | None = None,
                partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Overwrite (or append to) a catalog table and return a scan of it.
+    """Overwrite (or append to) a layer's table and return a scan of it.
 
-    Returning the scan cuts the lineage: later stages read the written files
-    instead of recomputing the plan.
+    The table is a Parquet folder at a fixed place below the warehouse,
+    registered in the catalog, so a new session finds (and overwrites) what an
+    earlier one wrote. Returning the scan cuts the lineage: later stages read
+    the written files instead of recomputing the plan.
     """
     spark = df.sparkSession
-    if layer:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    full = table_name(layer, name)
+    location = table_location(spark, layer, name)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(full)
-    return spark.table(full)
+    writer.save(location)
+    register_table(spark, layer, name, location)
+    return spark.read.parquet(location)
 
 
 def save_compact(df: DataFrame, path: str, columns: Sequence[str], files: int = 1) -> int:

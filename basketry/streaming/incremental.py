@@ -61,9 +61,10 @@ def silver_schema(spark: SparkSession) -> StructType:
     return silver_lines_stream(orders, items, customers).schema
 
 
-def run_monthly_revenue_stream(spark: SparkSession, silver_path: str, result_table: str,
+def run_monthly_revenue_stream(spark: SparkSession, silver_path: str, result_path: str,
                                checkpoint_dir: str, start_only: bool = False) -> StreamingQuery:
-    """Keep ``result_table`` equal to the monthly revenue report of all silver rows.
+    """Keep the Parquet folder ``result_path`` equal to the monthly revenue report
+    of all silver rows.
 
     Late rows of old months update their month because the aggregate has no
     watermark; its state is one row per month. Each batch overwrites the table
@@ -76,7 +77,7 @@ def run_monthly_revenue_stream(spark: SparkSession, silver_path: str, result_tab
         F.sum("freight_value").alias("total_freight"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        monthly_revenue_ratios(batch).write.mode("overwrite").format("parquet").saveAsTable(result_table)
+        monthly_revenue_ratios(batch).write.mode("overwrite").parquet(result_path)
 
     query = (agg.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint_dir)
