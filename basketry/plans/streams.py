@@ -29,24 +29,30 @@ def feed_source(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}*.parquet")
 
 
+def _stream_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the streaming outputs that belong to one set of feeds."""
+    return warehouse_path(spark, "streams", _key(data_dir))
+
+
 def ingest_feed(spark: SparkSession, data_dir: str, name: str = "orders_dataset") -> DataFrame:
     """Append the feed's unseen files to ``bronze.{name}`` and return the table."""
     source = feed_source(data_dir, name)
-    target = warehouse_path(spark, "bronze.db", name)
+    target = posixpath.join(_stream_root(spark, data_dir), "bronze", name)
     ck = checkpoint_path(spark, "ingest", _key(source, target), name)
-    ingest.ingest_feed(spark, name, source, ck, layer="bronze", fmt="parquet")
-    return ingest.bronze_table(spark, name)
+    ingest.ingest_feed(spark, name, source, ck, layer="bronze", fmt="parquet", location=target)
+    return ingest.bronze_table(spark, name, location=target)
 
 
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all eight feeds concurrently and report bronze rows per feed."""
     sources = {name: feed_source(data_dir, name) for name in FEEDS}
-    root = checkpoint_path(spark, "ingest_all", _key(data_dir, warehouse_path(spark, "bronze.db")))
-    return ingest.ingest_all(spark, sources, root, layer="bronze", fmt="parquet")
+    targets = posixpath.join(_stream_root(spark, data_dir), "bronze_all")
+    root = checkpoint_path(spark, "ingest_all", _key(data_dir, targets))
+    return ingest.ingest_all(spark, sources, root, layer="bronze", fmt="parquet", location_root=targets)
 
 
 def _silver_stream(spark: SparkSession, data_dir: str, name: str) -> str:
-    silver_path = warehouse_path(spark, "silver_stream", name)
+    silver_path = posixpath.join(_stream_root(spark, data_dir), "silver", name)
     ck = checkpoint_path(spark, "silver_stream", _key(data_dir, silver_path))
     incremental.run_silver_stream(spark, feed_source(data_dir, "orders_dataset"),
                                   feed_source(data_dir, "order_items_dataset"),
@@ -62,7 +68,7 @@ def clean_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the streamed monthly revenue table up to date and return it."""
     silver_path = _silver_stream(spark, data_dir, "clean_orders_for_revenue")
-    result = warehouse_path(spark, "gold.db", "monthly_revenue_stream")
+    result = posixpath.join(_stream_root(spark, data_dir), "gold", "monthly_revenue")
     ck = checkpoint_path(spark, "monthly_revenue", _key(silver_path, result))
     incremental.run_monthly_revenue_stream(spark, silver_path, result, ck)
     return spark.read.parquet(result).orderBy("purchase_year", "purchase_yearmonth")

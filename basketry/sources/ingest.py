@@ -31,13 +31,16 @@ def feed_stream(spark: SparkSession, name: str, source: str, fmt: str = "csv",
 
 def ingest_feed(spark: SparkSession, name: str, source: str, checkpoint_dir: str,
                 table: str | None = None, layer: str | None = "bronze", fmt: str = "csv",
-                max_files_per_trigger: int | None = None, start_only: bool = False) -> StreamingQuery:
+                max_files_per_trigger: int | None = None, start_only: bool = False,
+                location: str | None = None) -> StreamingQuery:
     """Append the not-yet-seen files of a feed to its bronze table and stop
     once the files present at the start are processed.
 
-    ``checkpoint_dir`` is this feed's own checkpoint folder.
+    ``checkpoint_dir`` is this feed's own checkpoint folder, and ``location``
+    the table's folder (by default below the warehouse). A folder belongs to
+    one checkpoint: the sink's log there records the batches it committed.
     """
-    location = table_location(spark, layer, table or name)
+    location = location or table_location(spark, layer, table or name)
     stream = feed_stream(spark, name, source, fmt, max_files_per_trigger)
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)
@@ -50,18 +53,24 @@ def ingest_feed(spark: SparkSession, name: str, source: str, checkpoint_dir: str
     return query
 
 
-def bronze_table(spark: SparkSession, name: str, layer: str | None = "bronze") -> DataFrame:
+def bronze_table(spark: SparkSession, name: str, layer: str | None = "bronze",
+                 location: str | None = None) -> DataFrame:
     """Rows of a bronze table, read through the sink's log of committed files."""
-    return spark.read.parquet(table_location(spark, layer, name))
+    return spark.read.parquet(location or table_location(spark, layer, name))
 
 
 def ingest_all(spark: SparkSession, sources: dict[str, str], checkpoint_root: str,
                layer: str | None = "bronze", fmt: str = "csv",
-               feeds: Iterable[str] = FEEDS) -> DataFrame:
+               feeds: Iterable[str] = FEEDS, location_root: str | None = None) -> DataFrame:
     """Ingest every feed concurrently, one stream and checkpoint per feed, wait for
-    all of them, and return (table_name, bronze_rows). A failed feed fails the run."""
+    all of them, and return (table_name, bronze_rows). A failed feed fails the run.
+    Table folders lie below ``location_root`` when given, else below the warehouse."""
+
+    def where(name: str) -> str:
+        return posixpath.join(location_root, name) if location_root else table_location(spark, layer, name)
+
     queries = {name: ingest_feed(spark, name, sources[name], posixpath.join(checkpoint_root, name),
-                                 layer=layer, fmt=fmt, start_only=True)
+                                 layer=layer, fmt=fmt, start_only=True, location=where(name))
                for name in feeds}
     errors = []
     for name, q in queries.items():
@@ -72,8 +81,8 @@ def ingest_all(spark: SparkSession, sources: dict[str, str], checkpoint_root: st
     if errors:
         raise RuntimeError(f"feeds failed: {[n for n, _ in errors]}") from errors[0][1]
     for name in queries:
-        register_table(spark, layer, name, table_location(spark, layer, name))
-    counts = [bronze_table(spark, name, layer).agg(F.count("*").alias("bronze_rows"))
+        register_table(spark, layer, name, where(name))
+    counts = [bronze_table(spark, name, layer, where(name)).agg(F.count("*").alias("bronze_rows"))
               .select(F.lit(name).alias("table_name"), "bronze_rows") for name in queries]
     out = counts[0]
     for c in counts[1:]:

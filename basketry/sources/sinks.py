@@ -24,7 +24,10 @@ def register_table(spark: SparkSession, layer: str | None, name: str, location:
     if layer:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     full = table_name(layer, name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
+    if spark.catalog.tableExists(full):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {full}")
     return full
 
