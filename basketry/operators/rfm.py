@@ -37,6 +37,7 @@ def rfm_measures(lines: DataFrame, customer: str = "customer_id", order: str = "
     The anchor is a one-row aggregate used as a scalar subquery, so it never
     travels through the driver.
     """
+    # Partial maxima per task, then one tiny single-partition merge.
     anchor = lines.agg(F.max(ts)).scalar()
     per = lines.groupBy(customer).agg(
         F.max(ts).alias("last_purchase"),
@@ -128,12 +129,16 @@ def rfm_quartile_scores(rfm: DataFrame) -> DataFrame:
     The cuts come from a distributed exact percentile and reach the rows as
     scalar subqueries; empty input gives cuts of 0."""
     probs = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+    measures = [("recency", "recency_score", True), ("frequency", "frequency_score", False),
+                ("monetary", "monetary_score", False)]
+    # All three measures are stacked so one grouped percentile pass serves them.
+    stacked = rfm.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m, _, _ in measures])))
+    cuts = exact_percentiles(stacked, "value", probs, group_cols=["measure"])
     out = rfm
-    for measure, name, reverse in [("recency", "recency_score", True),
-                                   ("frequency", "frequency_score", False),
-                                   ("monetary", "monetary_score", False)]:
-        cuts = exact_percentiles(rfm, measure, probs)
-        cut_cols = [F.coalesce(cuts.select(F.col(q).cast("double")).scalar(), F.lit(0.0)) for q in probs]
+    for measure, name, reverse in measures:
+        mine = cuts.filter(F.col("measure") == measure)
+        cut_cols = [F.coalesce(mine.select(F.col(q).cast("double")).scalar(), F.lit(0.0)) for q in probs]
         out = out.withColumn(name, _quantile_score(F.col(measure), cut_cols, reverse))
     return out.withColumn(
         "RFM_Score", (F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")).cast("int"))
