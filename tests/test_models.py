@@ -99,3 +99,44 @@ def test_factor_top_n_matches_brute_force_with_and_without_blocks(spark):
         for r in sorted(got, key=lambda r: (r["customer_id"], r["rank"])):
             by_user.setdefault(r["customer_id"], []).append((r["product_id"], r["score"]))
         assert by_user == want
+
+
+def test_als_factor_laws_on_review_interactions(spark, data_root):
+    from basketry.plans import recommend
+    d = f"{data_root}/sf0.001"
+    a = {(r["kind"], r["id"]): list(r["features"]) for r in recommend.als_factors(spark, d).collect()}
+    b = {(r["kind"], r["id"]): list(r["features"]) for r in recommend.als_factors(spark, d).collect()}
+    assert a == b
+    inter = recommend.review_interactions(spark, d).collect()
+    assert {k[1] for k in a if k[0] == "user"} == {r["customer_id"] for r in inter}
+    assert {k[1] for k in a if k[0] == "item"} == {r["product_id"] for r in inter}
+    assert all(len(v) == 2 and all(math.isfinite(x) for x in v) for v in a.values())
+    mean = sum(r["review_score"] for r in inter) / len(inter)
+    err = [sum(x * y for x, y in zip(a[("user", r["customer_id"])], a[("item", r["product_id"])])) - r["review_score"]
+           for r in inter]
+    rmse = math.sqrt(sum(e * e for e in err) / len(err))
+    base = math.sqrt(sum((mean - r["review_score"]) ** 2 for r in inter) / len(inter))
+    assert rmse < base
+    scores = recommend.als_scores(spark, d).collect()
+    for r in scores[:50]:
+        dot = sum(x * y for x, y in zip(a[("user", r["customer_id"])], a[("item", r["product_id"])]))
+        assert math.isclose(r["als_score"], dot, rel_tol=1e-5, abs_tol=1e-6)
+
+
+def test_kmeans_laws_on_gold_rfm(spark, data_root):
+    from basketry.plans import segmentation
+    d = f"{data_root}/sf0.001"
+    z = {r["customer_id"]: (r["recency_z"], r["frequency_z"], r["monetary_z"])
+         for r in segmentation.standardize(spark, d).collect()}
+    rows = segmentation.kmeans_clusters(spark, d).collect()
+    assert {r["customer_id"] for r in rows} == set(z)
+    centres = {r["cluster"]: (r["centre_recency_z"], r["centre_frequency_z"], r["centre_monetary_z"]) for r in rows}
+    assert len(centres) <= 5 and set(centres) <= set(range(5))
+    order = sorted(centres, key=lambda k: centres[k][2])
+    assert order == sorted(centres)
+    for r in rows:
+        p = z[r["customer_id"]]
+        d2 = {k: sum((x - y) ** 2 for x, y in zip(p, c)) for k, c in centres.items()}
+        assert d2[r["cluster"]] <= min(d2.values()) + 1e-6
+    sweep = segmentation.silhouette_sweep(spark, d).collect()
+    assert [r["k"] for r in sweep] == list(range(2, 9)) and all(-1 <= r["silhouette"] <= 1 for r in sweep)
