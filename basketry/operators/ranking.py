@@ -126,21 +126,78 @@ def popular_products(items: DataFrame, n: int = 20) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def cold_start(customers: DataFrame, known: DataFrame, items: DataFrame, top_n: int = 20) -> DataFrame:
-    """Popularity fallback for customers the model does not know: the same top-n
-    list for each. The list has at most ``top_n`` rows, so it is collected once
-    and attached to every unknown customer as a literal array."""
-    unknown = customers.select("customer_id").join(known.select("customer_id").distinct(),
-                                                   "customer_id", "left_anti")
-    top = popular_products(items, top_n).collect()
+def unknown_customers(customers: DataFrame, known: DataFrame) -> DataFrame:
+    """Customers absent from ``known`` (the customers a model was trained on)."""
+    return customers.select("customer_id").join(known.select("customer_id").distinct(),
+                                                "customer_id", "left_anti")
+
+
+def best_rated_products(ratings: DataFrame, n: int = 20, rating: str = "review_score") -> DataFrame:
+    """The ``n`` products with the highest mean rating, ties by id, ranked 1..n;
+    ``purchase_count`` is the number of ratings."""
+    agg = ratings.groupBy("product_id").agg(F.avg(rating).alias("_mean"), F.count("*").alias("purchase_count"))
+    top = agg.orderBy(F.col("_mean").desc(), F.col("product_id").asc()).limit(n)
+    order = Window.orderBy(F.col("_mean").desc(), F.col("product_id").asc())
+    return top.withColumn("rank", F.row_number().over(order).cast("int")).drop("_mean")
+
+
+def _same_list_for_all(unknown: DataFrame, top: DataFrame) -> DataFrame:
+    rows = top.select("product_id", "rank", "purchase_count").collect()
     fill = F.array(*[F.struct(F.lit(r["product_id"]).alias("product_id"),
                               F.lit(r["rank"]).cast("int").alias("rank"),
                               F.lit(r["purchase_count"]).cast("long").alias("purchase_count"))
-                     for r in top]) if top else \
+                     for r in rows]) if rows else \
         F.array().cast("array<struct<product_id:string,rank:int,purchase_count:bigint>>")
     return unknown.select("customer_id", F.inline(fill))
 
 
+def cold_start_by_content(customers: DataFrame, known: DataFrame, orders: DataFrame, items: DataFrame,
+                          vectors: DataFrame, top_n: int = 20) -> DataFrame:
+    """Content fallback for customers the model does not know: the products most
+    similar (cosine) to the mean vector of what they bought, any status;
+    customers without such purchases get the popularity list.
+
+    Cosine ranking is a dot-product ranking of unit vectors, so the bounded
+    broadcast top-n scorer serves it without a pair table.
+    """
+    from basketry.operators.collaborative import factor_top_n
+    from basketry.operators.content import user_profiles
+    from basketry.functions.scoring import norm
+
+    unknown = unknown_customers(customers, known)
+    bought = orders.select("order_id", "customer_id").join(items.select("order_id", "product_id"), "order_id") \
+        .join(unknown, "customer_id", "left_semi")
+    profiles = user_profiles(bought, vectors)
+
+    def unit(df: DataFrame, id_col: str, col: str) -> DataFrame:
+        n = norm(F.col(col))
+        return df.filter(n > 0).select(F.col(id_col).alias("id"),
+                                       F.transform(F.col(col), lambda x: x / n).alias("features"))
+
+    one_vector = vectors.groupBy("product_id").agg(F.first("features").alias("features"))
+    top = factor_top_n(unit(profiles, "customer_id", "profile"), unit(one_vector, "product_id", "features"), top_n)
+    popularity = product_popularity(items)
+    similar = top.join(popularity, "product_id", "left").select(
+        "customer_id", "product_id", "rank",
+        F.coalesce(F.col("purchase_count"), F.lit(0)).cast("long").alias("purchase_count"))
+    rest = unknown.join(similar.select("customer_id").distinct(), "customer_id", "left_anti")
+    return similar.unionByName(_same_list_for_all(rest, popular_products(items, top_n)))
+
+
+def cold_start(customers: DataFrame, known: DataFrame, items: DataFrame, top_n: int = 20,
+               strategy: str = "popularity", ratings: DataFrame | None = None) -> DataFrame:
+    """Fallback for customers the model does not know: the same top-n list for
+    each, by purchase count (``popularity``) or mean rating (``rating``, from
+    ``ratings``). The list has at most ``top_n`` rows, so it is collected once
+    and attached to every unknown customer as a literal array."""
+    unknown = unknown_customers(customers, known)
+    if strategy == "rating":
+        return _same_list_for_all(unknown, best_rated_products(ratings, top_n))
+    if strategy != "popularity":
+        raise ValueError(f"unknown cold-start strategy {strategy!r}; use cold_start_by_content for 'content'")
+    return _same_list_for_all(unknown, popular_products(items, top_n))
+
+
 def product_categories(translated: DataFrame, column: str = "product_category_name_english") -> DataFrame:
     """One category name per product."""
     return translated.groupBy("product_id").agg(F.min(column).alias("category"))

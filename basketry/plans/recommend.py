@@ -306,3 +306,28 @@ top AS (SELECT product_id, count(*) AS purchase_count,
         FROM order_items_dataset GROUP BY product_id)
 SELECT u.customer_id, t.product_id, CAST(t.rank AS INTEGER) AS rank, t.purchase_count
 FROM unknown u, top t WHERE t.rank <= 20"""
+
+
+def cold_start_by_rating(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    """Customers without reviews get the products with the best mean review score."""
+    f = feeds(spark, data_dir)
+    inter = review_interactions(spark, data_dir)
+    return ranking.cold_start(f.customers, inter, f.items, top_n, strategy="rating", ratings=inter)
+
+
+def cold_start_by_content(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    """Customers without reviews get the products closest to what they bought."""
+    f = feeds(spark, data_dir)
+    return ranking.cold_start_by_content(f.customers, review_interactions(spark, data_dir), f.orders, f.items,
+                                         product_vectors(spark, data_dir), top_n)
+
+
+COLD_START_BY_RATING_SQL = f"""
+WITH ri AS ({REVIEW_INTERACTIONS_SQL}),
+unknown AS (SELECT customer_id FROM customers_dataset
+            WHERE customer_id NOT IN (SELECT customer_id FROM ri)),
+top AS (SELECT product_id, count(*) AS purchase_count,
+          row_number() OVER (ORDER BY avg(review_score) DESC, product_id) AS rank
+        FROM ri GROUP BY product_id)
+SELECT u.customer_id, t.product_id, CAST(t.rank AS INTEGER) AS rank, t.purchase_count
+FROM unknown u, top t WHERE t.rank <= 20"""

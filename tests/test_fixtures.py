@@ -260,3 +260,16 @@ def test_parse_timestamps_rejects_junk(spark):
                                 ("2017-02-30 10:00:00",), (None,)], "order_approved_at string")
     got = [r[0] for r in prepare.parse_timestamps(df, ["order_approved_at"]).collect()]
     assert got == [datetime(2018, 1, 2, 3, 4, 5), None, None, None, None, None]
+
+
+def test_cold_start_by_content_ranks_by_cosine_and_falls_back(spark):
+    customers = spark.createDataFrame([("k",), ("u1",), ("u2",)], "customer_id string")
+    known = spark.createDataFrame([("k",)], "customer_id string")
+    orders = spark.createDataFrame([("o1", "u1"), ("o2", "k")], "order_id string, customer_id string")
+    items = spark.createDataFrame([("o1", "p1"), ("o2", "p3"), ("o2", "p3")], "order_id string, product_id string")
+    vectors = spark.createDataFrame([("p1", [1.0, 0.0]), ("p2", [0.9, 0.1]), ("p3", [0.0, 2.0])],
+                                    "product_id string, features array<double>")
+    got = ranking.cold_start_by_content(customers, known, orders, items, vectors, top_n=2) \
+        .orderBy("customer_id", "rank").collect()
+    assert [(r["customer_id"], r["product_id"], r["rank"]) for r in got] == [
+        ("u1", "p1", 1), ("u1", "p2", 2), ("u2", "p3", 1), ("u2", "p1", 2)]
