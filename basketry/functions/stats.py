@@ -65,9 +65,12 @@ def running_total(df: DataFrame, order_by: Sequence[Column], weight: str | None
                          offsets["_group_total"].alias(f"{out}_total"))
 
 
-def dense_index(counts: DataFrame, id_col: str, count_col: str, out: str = "idx") -> DataFrame:
-    """Number distinct ids 0..n-1 by count descending, ties by id ascending."""
-    ranked = running_total(counts, [F.col(count_col).desc(), F.col(id_col).asc()], out="_rank")
+def dense_index(counts: DataFrame, id_col: str, count_col: str, out: str = "idx",
+                group_cols: Sequence[str] = ()) -> DataFrame:
+    """Number distinct ids 0..n-1 by count descending, ties by id ascending,
+    separately within each group of ``group_cols``."""
+    ranked = running_total(counts, [F.col(count_col).desc(), F.col(id_col).asc()], out="_rank",
+                           group_cols=group_cols)
     return ranked.withColumn(out, (F.col("_rank") - 1).cast("int")).drop("_rank", "_rank_total")
 
 

@@ -245,11 +245,14 @@ def segment_profile(named: DataFrame) -> DataFrame:
         *[F.round(F.avg(F.col(m).cast("double"))).cast("long").alias(f"{m}_mean") for m in measures],
         F.round(F.sum(F.col("monetary").cast("double"))).cast("long").alias("monetary_sum"),
         F.count("monetary").alias("count"))
-    for m in measures:
-        med = lower_median(named, m, ["Segment"], f"{m}_median")
-        med = med.select(F.col("Segment").alias("_seg"),
-                         F.col(f"{m}_median").cast("double").cast("long").alias(f"{m}_median"))
-        agg = agg.join(med, agg["Segment"].eqNullSafe(med["_seg"]), "left").drop("_seg")
+    # The three measures are stacked so one grouped percentile pass serves them.
+    stacked = named.select("Segment", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])))
+    medians = exact_percentiles(stacked, "value", {"median": 0.5}, group_cols=["Segment", "measure"])
+    med = medians.groupBy(F.col("Segment").alias("_seg")).agg(*[
+        F.max(F.when(F.col("measure") == m, F.col("median"))).cast("long").alias(f"{m}_median")
+        for m in measures])
+    agg = agg.join(med, agg["Segment"].eqNullSafe(med["_seg"]), "left").drop("_seg")
     return agg.select("Segment", "recency_mean", "recency_median", "frequency_mean", "frequency_median",
                       "monetary_mean", "monetary_median", "monetary_sum", "count").orderBy("Segment")
 
