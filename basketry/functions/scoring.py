@@ -27,13 +27,16 @@ def norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine similarity; a missing, empty or all-zero side gives 0, never NULL or NaN."""
-    denom = norm(a) * norm(b)
-    raw = F.when(a.isNull() | b.isNull() | (F.size(a) == 0) | (F.size(b) == 0), None) \
-        .when(denom > 0, dot(a, b) / denom)
-    # greatest/least skip NULLs, so clamp only a defined similarity
-    return F.when(raw.isNull(), F.lit(0.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+def cosine(a: Column, b: Column, norm_a: Column | None = None, norm_b: Column | None = None) -> Column:
+    """Cosine similarity; a missing, empty or all-zero side gives 0, never NULL or NaN.
+
+    ``norm_a`` and ``norm_b`` are the sides' norms when they were computed once
+    per vector beforehand, which leaves one dot product per pair."""
+    na = norm(a) if norm_a is None else norm_a
+    nb = norm(b) if norm_b is None else norm_b
+    undefined = a.isNull() | b.isNull() | (F.size(a) == 0) | (F.size(b) == 0) | ~(na * nb > 0)
+    return F.when(undefined, F.lit(0.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot(a, b) / (na * nb))))
 
 
 def one_hot(index: Column, width: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.scoring import cosine, one_hot
+from basketry.functions.scoring import cosine, norm, one_hot
 
 
 def category_index(translated: DataFrame, category: str = "product_category_name_english") -> DataFrame:
@@ -69,11 +69,15 @@ def content_scores(pairs: DataFrame, profiles: DataFrame, vectors: DataFrame,
                    with_missing_flag: bool = False) -> DataFrame:
     """Cosine of the customer's profile and the product's vector for each pair.
     A missing, empty or zero vector scores 0. Products with several equal
-    vector rows are reduced to one first."""
-    one_vector = vectors.groupBy("product_id").agg(F.first("features").alias("features"))
-    joined = pairs.join(profiles, "customer_id", "left").join(one_vector, "product_id", "left")
+    vector rows are reduced to one first. Norms are computed once per profile
+    and per product, so each pair costs one dot product."""
+    one_vector = vectors.groupBy("product_id").agg(F.first("features").alias("features")) \
+        .withColumn("_vn", norm(F.col("features")))
+    normed = profiles.select("customer_id", "profile", norm(F.col("profile")).alias("_pn"))
+    joined = pairs.join(normed, "customer_id", "left").join(one_vector, "product_id", "left")
     cols = [F.col(c) for c in pairs.columns]
-    out = [*cols, cosine(F.col("profile"), F.col("features")).alias("content_score")]
+    score = cosine(F.col("profile"), F.col("features"), F.col("_pn"), F.col("_vn"))
+    out = [*cols, score.alias("content_score")]
     if with_missing_flag:
         out.append((F.col("profile").isNull() | F.col("features").isNull()).alias("content_missing"))
     return joined.select(*out)

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import prepare, quality
+from basketry.session import checkpoint_root
 from basketry.sources.feeds import Feeds
 
 log = logging.getLogger("basketry")
@@ -42,6 +43,16 @@ def translated(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.translate_categories(f.products, f.translation)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it from there.
+
+    Jobs that use one intermediate in several branches (index, ratings,
+    profiles, segments) then scan its files instead of repeating its joins,
+    and a lost executor re-reads them instead of replaying the lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def validate(df: DataFrame) -> dict:
     """Report surplus duplicate rows and per-column NULL fractions; never enforced."""
     dups = quality.duplicate_count(df).first()[0]

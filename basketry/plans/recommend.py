@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import collaborative, content, ranking
-from basketry.plans.common import feeds, review_interactions, spend_interactions, translated
+from basketry.plans.common import feeds, materialized, review_interactions, spend_interactions, translated
 from basketry.session import warehouse_path
 from basketry.sources import bundle
 from basketry.sources.sinks import save_compact, save_table
@@ -66,19 +66,22 @@ def review_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.review_rfm_segments(review_interactions(spark, data_dir))
 
 
-def scored_candidates(spark: SparkSession, data_dir: str, collaborative_scores: DataFrame) -> DataFrame:
+def scored_candidates(spark: SparkSession, data_dir: str, collaborative_scores: DataFrame,
+                      inter: DataFrame | None = None) -> DataFrame:
     """Observed pairs with a collaborative score (``als_score``, given), content
-    score, ``content_missing`` flag and activity segment."""
-    inter = review_interactions(spark, data_dir)
+    score, ``content_missing`` flag and activity segment. ``inter`` are the
+    review interactions when the caller already holds them."""
+    inter = inter if inter is not None else review_interactions(spark, data_dir)
     vectors = product_vectors(spark, data_dir)
     with_content = content.content_scores(collaborative_scores, content.user_profiles(inter, vectors),
                                           vectors, with_missing_flag=True)
     return ranking.attach_segments(with_content, ranking.review_rfm_segments(inter))
 
 
-def blended(spark: SparkSession, data_dir: str, collaborative_scores: DataFrame) -> DataFrame:
+def blended(spark: SparkSession, data_dir: str, collaborative_scores: DataFrame,
+            inter: DataFrame | None = None) -> DataFrame:
     """Half-and-half blend boosted for VIPs, for every scored pair."""
-    scored = scored_candidates(spark, data_dir, collaborative_scores)
+    scored = scored_candidates(spark, data_dir, collaborative_scores, inter)
     return ranking.blend_scores(scored).select("customer_id", "product_id", "als_score", "content_score",
                                                "segment", "final_score")
 
@@ -102,11 +105,12 @@ def cold_start(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame
 def hybrid_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top ten observed products per reviewing customer by the boosted blend of
     ALS and content scores; written to ``gold.recommendations`` and a compact
-    export whose rows are counted back."""
-    inter = review_interactions(spark, data_dir)
+    export whose rows are counted back. The interactions feed five branches,
+    so they are materialised once."""
+    inter = materialized(review_interactions(spark, data_dir))
     model, users, items = _fit(spark, inter, "review_score", "als_hybrid")
     als = collaborative.factor_scores(pairs_of(inter), collaborative.factor_table(model, users, items))
-    ranked = ranking.top_n_per_customer(blended(spark, data_dir, als), n)
+    ranked = ranking.top_n_per_customer(blended(spark, data_dir, als, inter), n)
     out = ranked.select("customer_id", "product_id", "rank", "final_score", "segment")
     written = save_table(out, "recommendations", layer="gold")
     save_compact(written, warehouse_path(spark, "exports", "recommendations"), written.columns, files=1)
@@ -171,14 +175,14 @@ def ranked_recommendations_full(spark: SparkSession, data_dir: str, n: int = 10,
     floor, category diversity, top ``n`` with reasons, and popularity fill for
     customers the model does not know."""
     f = feeds(spark, data_dir)
-    inter = review_interactions(spark, data_dir)
+    inter = materialized(review_interactions(spark, data_dir))
     model, users, items = _fit(spark, inter, "review_score", "als_full")
     factors = collaborative.factor_table(model, users, items)
     cands = collaborative.factor_top_n(factors.filter(F.col("kind") == "user"),
                                        factors.filter(F.col("kind") == "item"), fetch)
     fresh = ranking.remove_seen(cands, ranking.seen_pairs(f.orders, f.items)) \
         .select("customer_id", "product_id", F.col("score").alias("als_score"))
-    scored = scored_candidates(spark, data_dir, fresh)
+    scored = scored_candidates(spark, data_dir, fresh, inter)
     boosted = ranking.blend_scores(scored, boosts=ranking.SEGMENT_BOOSTS)
     kept = ranking.min_score(boosted, floor)
     cats = ranking.product_categories(translated(spark, data_dir))
