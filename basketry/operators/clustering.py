@@ -21,17 +21,19 @@ DEFAULT_CLUSTER_LABEL = "VIP"
 
 def standardize(rfm: DataFrame, measures: Sequence[str] = RFM_MEASURES, suffix: str = "_z") -> DataFrame:
     """z-scores with the sample standard deviation; a constant column gives 0.
-    Means and deviations are one aggregate, read as scalar subqueries."""
-    stats = rfm.agg(*[F.struct(F.avg(F.col(m).cast("double")).alias("mean"),
-                               F.stddev_samp(F.col(m).cast("double")).alias("sd")).alias(m)
-                      for m in measures])
+    Means and deviations are one aggregate, read as one scalar subquery."""
+    stats = rfm.agg(F.struct(*[F.struct(F.avg(F.col(m).cast("double")).alias("mean"),
+                                        F.stddev_samp(F.col(m).cast("double")).alias("sd")).alias(m)
+                               for m in measures]))
+    # Attached once as a column, so every reference shares one subquery.
+    with_stats = rfm.withColumn("_stats", stats.scalar())
     cols = {}
     for m in measures:
-        s = stats.select(m).scalar()
+        s = F.col("_stats").getField(m)
         sd = s.getField("sd")
         cols[f"{m}{suffix}"] = F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise(
             (F.col(m).cast("double") - s.getField("mean")) / sd)
-    return rfm.select("customer_id", *[c.alias(name) for name, c in cols.items()])
+    return with_stats.select("customer_id", *[c.alias(name) for name, c in cols.items()])
 
 
 def _renumber(centres: list, order_by: int) -> dict[int, int]:

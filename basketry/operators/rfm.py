@@ -127,7 +127,7 @@ def rfm_quartile_scores(rfm: DataFrame) -> DataFrame:
     joins the lower bucket), recency reversed, and their sum ``RFM_Score``.
 
     The cuts come from a distributed exact percentile and reach the rows as
-    scalar subqueries; empty input gives cuts of 0."""
+    one scalar subquery; empty input gives cuts of 0."""
     probs = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
     measures = [("recency", "recency_score", True), ("frequency", "frequency_score", False),
                 ("monetary", "monetary_score", False)]
@@ -135,12 +135,16 @@ def rfm_quartile_scores(rfm: DataFrame) -> DataFrame:
     stacked = rfm.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m, _, _ in measures])))
     cuts = exact_percentiles(stacked, "value", probs, group_cols=["measure"])
-    out = rfm
+    # One row holding every cut, read through a single scalar subquery.
+    wide = cuts.agg(F.struct(*[
+        F.struct(*[F.max(F.when(F.col("measure") == m, F.col(q))).cast("double").alias(q) for q in probs]).alias(m)
+        for m, _, _ in measures])).scalar()
+    # Attached once as a column, so the nine references share one subquery.
+    out = rfm.withColumn("_cuts", wide)
     for measure, name, reverse in measures:
-        mine = cuts.filter(F.col("measure") == measure)
-        cut_cols = [F.coalesce(mine.select(F.col(q).cast("double")).scalar(), F.lit(0.0)) for q in probs]
+        cut_cols = [F.coalesce(F.col("_cuts").getField(measure).getField(q), F.lit(0.0)) for q in probs]
         out = out.withColumn(name, _quantile_score(F.col(measure), cut_cols, reverse))
-    return out.withColumn(
+    return out.drop("_cuts").withColumn(
         "RFM_Score", (F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")).cast("int"))
 
 
@@ -150,18 +154,22 @@ def rfm_quintile_scores(rfm: DataFrame, relative_error: float = 1e-4) -> DataFra
     With b the number of distinct cuts <= the value (a value equal to a cut
     joins the upper bucket), frequency and monetary score b + 1 and recency
     5 - b. ``rfm_segment`` joins the three digits, recency first. The cuts are
-    one mergeable sketch aggregate per measure.
+    mergeable sketches, one per measure, built together in one aggregate.
     """
     accuracy = int(round(1 / relative_error))
-    out = rfm
-    for measure, name, reverse in [("recency", "recency_score", True),
-                                   ("frequency", "frequency_score", False),
-                                   ("monetary", "monetary_score", False)]:
-        cuts = rfm.agg(F.array_distinct(F.percentile_approx(
-            F.col(measure).cast("double"), [0.2, 0.4, 0.6, 0.8], accuracy)).alias("c")).scalar()
+    measures = [("recency", "recency_score", True), ("frequency", "frequency_score", False),
+                ("monetary", "monetary_score", False)]
+    # The three sketches are built in one pass and read through one scalar subquery.
+    cuts = rfm.agg(F.struct(*[F.array_distinct(F.percentile_approx(
+        F.col(m).cast("double"), [0.2, 0.4, 0.6, 0.8], accuracy)).alias(m) for m, _, _ in measures])).scalar()
+    # Attached once as a column, so the twelve references share one subquery.
+    out = rfm.withColumn("_cuts", cuts)
+    for measure, name, reverse in measures:
+        mine = F.col("_cuts").getField(measure)
         value = F.col(measure).cast("double")
-        b = sum((F.when(F.get(cuts, i) <= value, 1).otherwise(0) for i in range(4)), F.lit(0))
+        b = sum((F.when(F.get(mine, i) <= value, 1).otherwise(0) for i in range(4)), F.lit(0))
         out = out.withColumn(name, (F.lit(5) - b if reverse else b + 1).cast("int"))
+    out = out.drop("_cuts")
     return out.withColumn("rfm_segment", F.concat(
         F.col("recency_score").cast("string"), F.col("frequency_score").cast("string"),
         F.col("monetary_score").cast("string")))
