@@ -71,7 +71,7 @@ def scored_candidates(spark: SparkSession, data_dir: str, collaborative_scores:
     """Observed pairs with a collaborative score (``als_score``, given), content
     score, ``content_missing`` flag and activity segment. ``inter`` are the
     review interactions when the caller already holds them."""
-    inter = inter if inter is not None else review_interactions(spark, data_dir)
+    inter = inter if inter is not None else materialized(review_interactions(spark, data_dir))
     vectors = product_vectors(spark, data_dir)
     with_content = content.content_scores(collaborative_scores, content.user_profiles(inter, vectors),
                                           vectors, with_missing_flag=True)
