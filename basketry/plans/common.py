@@ -54,9 +54,13 @@ def materialized(df: DataFrame) -> DataFrame:
 
 
 def validate(df: DataFrame) -> dict:
-    """Report surplus duplicate rows and per-column NULL fractions; never enforced."""
-    dups = quality.duplicate_count(df).first()[0]
-    fractions = quality.null_fraction_wide(df).first().asDict()
+    """Report surplus duplicate rows and per-column NULL fractions; never enforced.
+
+    Both figures come from one grouped pass over the table; the profile has
+    one row per column, so it is small enough to read on the driver."""
+    rows = quality.profile_table(df, "validated").collect()
+    dups = rows[0]["duplicate_rows"] if rows else 0
+    fractions = {r["column_name"]: r["null_fraction"] for r in rows}
     log.info("duplicate rows: %s", dups)
     log.info("null fractions: %s", fractions)
     return {"duplicate_count": dups, "null_fraction": fractions}

@@ -29,3 +29,17 @@ def test_top_n_is_limited_per_group_before_the_shuffle(spark):
                                "customer_id string, product_id string, final_score double")
     plan = _plan(ranking.top_n_per_customer(df, 10))
     assert "WindowGroupLimit" in plan
+
+
+def test_cuts_and_statistics_are_one_subquery_each(spark, data_root):
+    """Every reference to the cuts (or the scaling statistics) reads one scalar
+    subquery, so the scan and join beneath it run once, not once per cut."""
+    import re
+    d = f"{data_root}/sf0.001"
+    # Standardizing also carries the recency anchor of the gold measures, once
+    # in the rows and once inside the statistics: three in all.
+    for job, expected in ((rfm_reports.rfm_quintile_scores, 1), (rfm_reports.rfm_quartile_scores, 1),
+                          (segmentation.standardize, 3)):
+        df = job(spark, d)
+        df.write.format("noop").mode("overwrite").save()
+        assert len(re.findall(r"Subquery subquery", _plan(df))) == expected, job.__name__
