@@ -140,3 +140,46 @@ def test_kmeans_laws_on_gold_rfm(spark, data_root):
         assert d2[r["cluster"]] <= min(d2.values()) + 1e-6
     sweep = segmentation.silhouette_sweep(spark, d).collect()
     assert [r["k"] for r in sweep] == list(range(2, 9)) and all(-1 <= r["silhouette"] <= 1 for r in sweep)
+
+
+def test_full_ranking_laws_on_real_tables(spark, data_root):
+    """Final lists: nothing already bought, at most three per category, ranks
+    1..k with scores that never rise, the score floor kept, ten at most, and
+    popularity rows only for customers without reviews."""
+    from basketry.plans import recommend
+    from basketry.plans.common import feeds, translated
+    d = f"{data_root}/sf0.001"
+    rows = recommend.ranked_recommendations_full(spark, d).collect()
+    f = feeds(spark, d)
+    bought = {(r["customer_id"], r["product_id"]) for r in
+              f.orders.join(f.items, "order_id").select("customer_id", "product_id").collect()}
+    reviewers = {r["customer_id"] for r in recommend.review_interactions(spark, d).collect()}
+    customers = {r["customer_id"] for r in f.customers.collect()}
+    category = {}
+    for r in translated(spark, d).collect():
+        category[r["product_id"]] = min(category.get(r["product_id"], r["product_category_name_english"]),
+                                        r["product_category_name_english"])
+    model = [r for r in rows if r["source"] == "model"]
+    cold = [r for r in rows if r["source"] == "cold_start"]
+    assert model and cold
+    assert all((r["customer_id"], r["product_id"]) not in bought for r in model)
+    assert all(r["final_score"] >= 0.0 and not math.isnan(r["final_score"]) for r in model)
+    assert {r["customer_id"] for r in model} <= reviewers
+    assert {r["customer_id"] for r in cold} == customers - reviewers
+    lists = {}
+    for r in model:
+        lists.setdefault(r["customer_id"], []).append(r)
+    for items in lists.values():
+        items.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in items] == list(range(1, len(items) + 1)) and len(items) <= 10
+        assert all(a["final_score"] >= b["final_score"] for a, b in zip(items, items[1:]))
+        per_cat = {}
+        for r in items:
+            c = category.get(r["product_id"], "unknown")
+            per_cat[c] = per_cat.get(c, 0) + 1
+        assert max(per_cat.values()) <= 3
+        assert len({r["product_id"] for r in items}) == len(items)
+    by_customer = {}
+    for r in cold:
+        by_customer.setdefault(r["customer_id"], []).append(r["rank"])
+    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 20 for v in by_customer.values())
