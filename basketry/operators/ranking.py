@@ -29,10 +29,14 @@ def review_rfm_segments(interactions: DataFrame, amount: str = "review_score",
                         ts: str = "order_purchase_timestamp") -> DataFrame:
     """Per customer of the interactions: recency to the latest purchase of the
     whole input, distinct orders, summed ``amount`` and activity segment."""
-    anchor = interactions.agg(F.max(ts)).scalar()
     per = interactions.groupBy("customer_id").agg(
         F.max(ts).alias("_last"), F.count_distinct("order_id").alias("frequency"),
         F.sum(F.col(amount).cast("double")).alias("monetary"))
+    # The latest purchase is the latest of the customers' last purchases. The
+    # anchor aggregates every measure of ``per`` so that its plan equals the
+    # one the rows need, and the shuffle beneath both is run once and reused.
+    anchor = per.agg(F.struct(F.max("_last").alias("latest"), F.max("frequency").alias("f"),
+                              F.max("monetary").alias("m"))).scalar().getField("latest")
     out = per.select("customer_id", days_between(F.col("_last"), anchor).alias("recency"),
                      "frequency", "monetary")
     return out.withColumn("segment", F.when(F.col("frequency") > 1, "VIP")

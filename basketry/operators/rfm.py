@@ -34,15 +34,19 @@ def rfm_measures(lines: DataFrame, customer: str = "customer_id", order: str = "
     """Per customer: last purchase, recency in calendar days to the latest purchase
     of the whole input, distinct orders, and summed amount with NULL as 0.
 
-    The anchor is a one-row aggregate used as a scalar subquery, so it never
-    travels through the driver.
+    The anchor is a one-row aggregate of the per-customer rows used as a
+    scalar subquery, so it never travels through the driver.
     """
-    # Partial maxima per task, then one tiny single-partition merge.
-    anchor = lines.agg(F.max(ts)).scalar()
     per = lines.groupBy(customer).agg(
         F.max(ts).alias("last_purchase"),
         F.count_distinct(order).alias("frequency"),
         F.sum(F.coalesce(F.col(amount).cast("double"), F.lit(0.0))).alias("monetary"))
+    # The latest purchase of the input is the latest of the customers' last
+    # purchases (the NULL customer is a group too). The anchor aggregates every
+    # measure of ``per`` so that its plan equals the one the rows need, and
+    # the join and shuffle beneath both are run once and reused.
+    anchor = per.agg(F.struct(F.max("last_purchase").alias("latest"), F.max("frequency").alias("f"),
+                              F.max("monetary").alias("m"))).scalar().getField("latest")
     return per.select(customer, "last_purchase",
                       days_between(F.col("last_purchase"), anchor).alias("recency"),
                       "frequency", F.coalesce("monetary", F.lit(0.0)).alias("monetary"))

@@ -43,3 +43,11 @@ def test_cuts_and_statistics_are_one_subquery_each(spark, data_root):
         df = job(spark, d)
         df.write.format("noop").mode("overwrite").save()
         assert len(re.findall(r"Subquery subquery", _plan(df))) == expected, job.__name__
+
+
+def test_recency_anchor_reuses_the_customer_shuffle(spark, data_root):
+    """The latest purchase is read from the per-customer aggregate, so the
+    anchor subquery reuses that shuffle instead of joining the feeds again."""
+    df = segmentation.segment_summary(spark, f"{data_root}/sf0.001")
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
