@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import rfm
-from basketry.plans.common import paid
+from basketry.plans.common import materialized, paid
 
 # Reference date of the paid-line recency in the checked reports.
 REPORT_AS_OF = date(2018, 11, 1)
@@ -27,8 +27,16 @@ def rfm_code(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_AS_
                         "R_score", "F_score", "M_score", "RFM_score")
 
 
+def _customers_once(spark: SparkSession, data_dir: str, coded: bool = True) -> DataFrame:
+    """The per-customer measures written once, for reports whose exact
+    percentiles and row-level aggregates would otherwise each run the
+    paid-lines join."""
+    base = rfm_code(spark, data_dir) if coded else recency_as_of(spark, data_dir)
+    return materialized(base)
+
+
 def rfm_quartile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = rfm.rfm_quartile_scores(recency_as_of(spark, data_dir))
+    scored = rfm.rfm_quartile_scores(_customers_once(spark, data_dir, coded=False))
     return scored.select("customer_id", "recency", "frequency", "monetary", "recency_score",
                          "frequency_score", "monetary_score", "RFM_Score")
 
@@ -49,7 +57,7 @@ def grid_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.grid_median(rfm_code(spark, data_dir))
+    return rfm.grid_median(_customers_once(spark, data_dir))
 
 
 def grid_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +69,7 @@ def grid_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.code_summary(rfm_code(spark, data_dir))
+    return rfm.code_summary(_customers_once(spark, data_dir))
 
 
 def approx_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +77,7 @@ def approx_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.segment_profile(rfm.segment_grid(rfm_code(spark, data_dir)))
+    return rfm.segment_profile(rfm.segment_grid(_customers_once(spark, data_dir)))
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:

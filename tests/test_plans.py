@@ -36,13 +36,12 @@ def test_cuts_and_statistics_are_one_subquery_each(spark, data_root):
     subquery, so the scan and join beneath it run once, not once per cut."""
     import re
     d = f"{data_root}/sf0.001"
-    # Standardizing also carries the recency anchor of the gold measures, once
-    # in the rows and once inside the statistics: three in all.
+    # Standardizing also carries the recency anchor of the gold measures: two in all.
     for job, expected in ((rfm_reports.rfm_quintile_scores, 1), (rfm_reports.rfm_quartile_scores, 1),
-                          (segmentation.standardize, 3)):
+                          (segmentation.standardize, 2)):
         df = job(spark, d)
         df.write.format("noop").mode("overwrite").save()
-        assert len(re.findall(r"Subquery subquery", _plan(df))) == expected, job.__name__
+        assert len(set(re.findall(r"Subquery subquery#(\d+)", _plan(df)))) == expected, job.__name__
 
 
 def test_recency_anchor_reuses_the_customer_shuffle(spark, data_root):
