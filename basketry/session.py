@@ -12,11 +12,13 @@ import posixpath
 from pyspark.sql import SparkSession
 
 # Settings a job of this library expects; AQE re-plans joins and splits skewed
-# partitions at run time, and RocksDB keeps streaming state off the JVM heap.
+# partitions at run time, RocksDB keeps streaming state off the JVM heap, and
+# the cleaner removes lineage checkpoints once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
