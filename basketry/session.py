@@ -8,6 +8,8 @@ job survives the loss of any executor.
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -36,8 +38,12 @@ def build_session(app_name: str = "basketry", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir."""
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+
+    A session in one process (master ``local``) that names none gets a temporary folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="checkpoints-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     if spark.sparkContext.getCheckpointDir() is None:
