@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+_MARKED = re.compile(r"([^\W\d_]+)([.,;:!?]+)")
+
 
 def tokenizer_path(path: str | None = None) -> str:
     """``path``, or the default vocabulary in the folder that TOKENIZER_DIR names."""
@@ -25,7 +28,7 @@ class TextEncoder:
     one piece. The ids equal those of encoding every text as a whole.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -34,27 +37,51 @@ class TextEncoder:
         small = self.tokenizer.get_vocab_size() <= 1 << 16
         self.dtype = np.dtype("<u2" if small else "<u4")
         self.most_words = most_words
+        #: Bytes that each id stands for: a byte-level vocabulary writes one character for a byte.
+        self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "")
+                               for i in range(self.tokenizer.get_vocab_size())])
         self.words: dict[str, bytes | None] = {}
+        self.marks: dict[str, bytes] = {}
 
     def whole(self, texts: Sequence[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=self.dtype).tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words that follow a space. Marks at the end of a word of letters are
+        tokens of their own, so the word is looked up without them."""
+        ends = {word: end for word in words if (end := _MARKED.fullmatch(word))}
+        plain = list((words - ends.keys()) | {end[1] for end in ends.values() if end[1] not in self.words})
+        odd = [word for word in plain if not word or word[0].isspace() or word[-1].isspace()]
+        plain = list(set(plain).difference(odd))
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            ids = np.frombuffer(self.whole([" " + " ".join(some)])[0], dtype=self.dtype)
+            stops = np.cumsum([len(word.encode("utf-8")) + 1 for word in some])
+            cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), stops) + 1) * self.dtype.itemsize
+            raw = ids.tobytes()
+            self.words.update((word, raw[a:b]) for word, a, b in zip(some, [0, *cuts.tolist()], cuts.tolist()))
+        self.words.update(dict.fromkeys(odd))
+        marks = list({end[2] for end in ends.values()}.difference(self.marks))
+        self.marks.update(zip(marks, self.whole(marks)))
+        self.words.update((word, self.words[end[1]] + self.marks[end[2]]) for word, end in ends.items())
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of every text."""
         if len(self.words) > self.most_words:
             self.words.clear()
         parts = [text.split(" ") for text in texts]
-        new = list({word for part in parts for word in part[1:] if word not in self.words})
-        edged = [not word or word[0].isspace() or word[-1].isspace() for word in new]
-        self.words.update((w, None if odd else ids) for w, odd, ids in zip(
-            new, edged, self.whole([" " + w for w in new])))
-        heads = self.whole([part[0] for part in parts])
+        firsts = [part.pop(0) for part in parts]
+        self._learn(set().union(*parts).difference(self.words))
         out = []
-        for text, part, head in zip(texts, parts, heads):
-            rest = list(map(self.words.__getitem__, part[1:]))
-            odd = None in rest or (rest and (not part[0] or part[0][-1].isspace()))
-            out.append(np.frombuffer(self.whole([text])[0] if odd else head + b"".join(rest), dtype=self.dtype))
+        for text, first, ids, part in zip(texts, firsts, self.whole(firsts), parts):
+            try:
+                if part and (not first or first[-1].isspace()):
+                    raise TypeError
+                ids += b"".join(map(self.words.__getitem__, part))
+            except TypeError:  # white space next to a space
+                ids = self.whole([text])[0]
+            out.append(np.frombuffer(ids, dtype=self.dtype))
         return out
 
 
