@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text dates as exported by the shop system.
-EXPORT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+EXPORT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Parts of the day, one per four hours starting at midnight.
 DAY_PARTS = ["Late Night", "Early Morning", "Morning", "Noon", "Evening", "Night"]

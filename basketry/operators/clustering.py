@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from basketry.session import checkpoint_root
+
 RFM_MEASURES = ("recency", "frequency", "monetary")
 
 # Names the serving side gives to cluster numbers; any other number is a VIP.
@@ -46,6 +48,15 @@ def _literal_map(mapping: dict) -> Column:
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
 
 
+def _laid_out(rows: DataFrame, measures: Sequence[str], partitions: int = 32) -> DataFrame:
+    """The rows in a layout that depends on their ids alone: k-means draws its first
+    centres by partition and row, so the same rows then give the same clusters
+    on any cluster."""
+    checkpoint_root(rows.sparkSession)
+    ids = [c for c in rows.columns if c not in measures] or list(measures)
+    return rows.repartition(partitions, *ids).sortWithinPartitions(*ids).checkpoint()
+
+
 def kmeans_clusters(features: DataFrame, columns: Sequence[str], k: int = 5, seed: int = 42,
                     max_iter: int = 20, order_by: str | None = None,
                     model_path: str | None = None) -> tuple[DataFrame, KMeansModel]:
@@ -55,8 +66,7 @@ def kmeans_clusters(features: DataFrame, columns: Sequence[str], k: int = 5, see
     centre (the last column by default) and each row carries its centre. The
     k centres are the only data that pass through the driver.
     """
-    assembled = VectorAssembler(inputCols=list(columns), outputCol="_features").transform(features)
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    assembled = VectorAssembler(inputCols=list(columns), outputCol="_features").transform(_laid_out(features, columns))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
                    predictionCol="_cluster").fit(assembled)
     if model_path:
@@ -78,7 +88,7 @@ def fit_rfm_clusters(rfm: DataFrame, k: int = 5, seed: int = 42, max_iter: int =
                      model_path: str | None = None) -> tuple[DataFrame, PipelineModel]:
     """Scaler and k-means fitted as one pipeline on the raw measures; clusters are
     renumbered by ascending monetary centre. Returns rows with ``cluster``."""
-    data = rfm.filter(F.col("customer_id").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _laid_out(rfm.filter(F.col("customer_id").isNotNull()), measures)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(measures), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import prepare, quality
+from basketry.operators import prepare
 from basketry.session import checkpoint_root
 from basketry.sources.feeds import Feeds
 
-log = logging.getLogger("basketry")
-
 
 def feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(spark, data_dir)
@@ -51,16 +47,3 @@ def materialized(df: DataFrame) -> DataFrame:
     and a lost executor re-reads them instead of replaying the lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def validate(df: DataFrame) -> dict:
-    """Report surplus duplicate rows and per-column NULL fractions; never enforced.
-
-    Both figures come from one grouped pass over the table; the profile has
-    one row per column, so it is small enough to read on the driver."""
-    rows = quality.profile_table(df, "validated").collect()
-    dups = rows[0]["duplicate_rows"] if rows else 0
-    fractions = {r["column_name"]: r["null_fraction"] for r in rows}
-    log.info("duplicate rows: %s", dups)
-    log.info("null fractions: %s", fractions)
-    return {"duplicate_count": dups, "null_fraction": fractions}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import collaborative, content, ranking
 from basketry.plans.common import feeds, materialized, review_interactions, spend_interactions, translated
-from basketry.session import warehouse_path
+from basketry.session import run_path, warehouse_path
 from basketry.sources import bundle
 from basketry.sources.sinks import save_compact, save_table
 
@@ -28,7 +28,7 @@ def customer_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit(spark: SparkSession, interactions: DataFrame, rating: str, name: str):
     return collaborative.fit_als(interactions, rating=rating, rank=ALS_RANK, max_iter=ALS_ITERATIONS,
                                  reg=ALS_REG, seed=ALS_SEED,
-                                 model_path=warehouse_path(spark, "models", name))
+                                 model_path=run_path(spark, "models", name))
 
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> D
     ranked = ranking.top_n_per_customer(blended(spark, data_dir, als, inter), n)
     out = ranked.select("customer_id", "product_id", "rank", "final_score", "segment")
     written = save_table(out, "recommendations", layer="gold")
-    save_compact(written, warehouse_path(spark, "exports", "recommendations"), written.columns, files=1)
+    save_compact(written, run_path(spark, "exports", "recommendations"), written.columns)
     return written
 
 

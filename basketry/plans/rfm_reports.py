@@ -17,7 +17,8 @@ def rfm_line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_line_measures(paid(spark, data_dir))
 
 
-def recency_as_of(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_AS_OF) -> DataFrame:
+def recency_as_of(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Each customer's measures with the days from the last purchase to ``as_of``, by default today."""
     return rfm.recency_as_of(rfm_line_measures(spark, data_dir), as_of)
 
 
@@ -31,7 +32,7 @@ def _customers_once(spark: SparkSession, data_dir: str, coded: bool = True) -> D
     """The per-customer measures written once, for reports whose exact
     percentiles and row-level aggregates would otherwise each run the
     paid-lines join."""
-    base = rfm_code(spark, data_dir) if coded else recency_as_of(spark, data_dir)
+    base = rfm_code(spark, data_dir) if coded else recency_as_of(spark, data_dir, REPORT_AS_OF)
     return materialized(base)
 
 
@@ -42,7 +43,7 @@ def rfm_quartile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = rfm.rfm_quintile_scores(recency_as_of(spark, data_dir))
+    scored = rfm.rfm_quintile_scores(recency_as_of(spark, data_dir, REPORT_AS_OF))
     return scored.select("customer_id", "recency", "frequency", "monetary", "recency_score",
                          "frequency_score", "monetary_score", "rfm_segment")
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import clustering, quality, rfm
-from basketry.plans.common import silver_lines, validate
-from basketry.session import warehouse_path
+from basketry.plans.common import silver_lines
+from basketry.session import run_path
 from basketry.sources.sinks import save_table
 
 # Reference SQL of the gold RFM table over silver rows held in a view
@@ -69,11 +69,12 @@ RFM_SEGMENTS_GOLD_SQL = f"WITH silver AS ({CLEAN_ORDERS_SQL}), " + RFM_SEGMENTS_
 
 
 def clean_orders_silver(spark: SparkSession, data_dir: str, validation: bool = True) -> DataFrame:
-    """Build, validate and overwrite the silver table ``silver.clean_orders``."""
+    """Build and replace the silver table ``silver.clean_orders``; its surplus duplicate
+    rows and NULL fractions are reported in ``silver.clean_orders_profile``."""
     lines = silver_lines(spark, data_dir)
     written = save_table(lines, "clean_orders", layer="silver")
     if validation:
-        validate(written)
+        save_table(quality.profile_table(written, "clean_orders"), "clean_orders_profile", layer="silver")
     return written
 
 
@@ -94,7 +95,7 @@ def rfm_clusters_gold(spark: SparkSession, data_dir: str, gold: DataFrame | None
     base = gold if gold is not None else _gold_rfm(spark, data_dir)
     base = base.filter(F.col("customer_id").isNotNull())
     assigned, _ = clustering.fit_rfm_clusters(base, k=k, seed=seed,
-                                              model_path=warehouse_path(spark, "models", "rfm_kmeans"))
+                                              model_path=run_path(spark, "models", "rfm_kmeans"))
     out = assigned.select("customer_id", "recency", "frequency", "monetary", "segment", "cluster")
     return save_table(out, "clusters", layer="gold")
 
@@ -121,7 +122,7 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     z = standardize(spark, data_dir)
     cols = ["recency_z", "frequency_z", "monetary_z"]
     assigned, _ = clustering.kmeans_clusters(z, cols, k=k, seed=seed, order_by="monetary_z",
-                                             model_path=warehouse_path(spark, "models", "kmeans_z"))
+                                             model_path=run_path(spark, "models", "kmeans_z"))
     return assigned.select("customer_id", "cluster", "centre_recency_z", "centre_frequency_z",
                            "centre_monetary_z")
 

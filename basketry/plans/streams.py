@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.plans.common import feeds
-from basketry.session import checkpoint_path, warehouse_path
+from basketry.session import warehouse_path
 from basketry.sources import ingest
 from basketry.sources.feeds import FEEDS
 from basketry.streaming import incremental
@@ -34,11 +34,17 @@ def _stream_root(spark: SparkSession, data_dir: str) -> str:
     return warehouse_path(spark, "streams", _key(data_dir))
 
 
+def _progress(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A stream's checkpoint, kept beside the tables it fills: were one lost or replaced
+    without the other, files would be appended twice or never."""
+    return posixpath.join(_stream_root(spark, data_dir), "checkpoints", *parts)
+
+
 def ingest_feed(spark: SparkSession, data_dir: str, name: str = "orders_dataset") -> DataFrame:
     """Append the feed's unseen files to ``bronze.{name}`` and return the table."""
     source = feed_source(data_dir, name)
     target = posixpath.join(_stream_root(spark, data_dir), "bronze", name)
-    ck = checkpoint_path(spark, "ingest", _key(source, target), name)
+    ck = _progress(spark, data_dir, "ingest", name)
     ingest.ingest_feed(spark, name, source, ck, layer="bronze", fmt="parquet", location=target)
     return ingest.bronze_table(spark, name, location=target)
 
@@ -47,13 +53,13 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all eight feeds concurrently and report bronze rows per feed."""
     sources = {name: feed_source(data_dir, name) for name in FEEDS}
     targets = posixpath.join(_stream_root(spark, data_dir), "bronze_all")
-    root = checkpoint_path(spark, "ingest_all", _key(data_dir, targets))
+    root = _progress(spark, data_dir, "ingest_all")
     return ingest.ingest_all(spark, sources, root, layer="bronze", fmt="parquet", location_root=targets)
 
 
 def _silver_stream(spark: SparkSession, data_dir: str, name: str) -> str:
     silver_path = posixpath.join(_stream_root(spark, data_dir), "silver", name)
-    ck = checkpoint_path(spark, "silver_stream", _key(data_dir, silver_path))
+    ck = _progress(spark, data_dir, "silver", name)
     incremental.run_silver_stream(spark, feed_source(data_dir, "orders_dataset"),
                                   feed_source(data_dir, "order_items_dataset"),
                                   feeds(spark, data_dir).customers, silver_path, ck, fmt="parquet")
@@ -69,7 +75,7 @@ def monthly_revenue_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the streamed monthly revenue table up to date and return it."""
     silver_path = _silver_stream(spark, data_dir, "clean_orders_for_revenue")
     result = posixpath.join(_stream_root(spark, data_dir), "gold", "monthly_revenue")
-    ck = checkpoint_path(spark, "monthly_revenue", _key(silver_path, result))
+    ck = _progress(spark, data_dir, "monthly_revenue")
     incremental.run_monthly_revenue_stream(spark, silver_path, result, ck)
     return spark.read.parquet(result).orderBy("purchase_year", "purchase_yearmonth")
 

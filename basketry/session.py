@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,7 +59,10 @@ def checkpoint_path(spark: SparkSession, *parts: str) -> str:
 
 def warehouse_path(spark: SparkSession, *parts: str) -> str:
     """A path below the session's warehouse folder (shared storage on a cluster)."""
-    root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return posixpath.join(root, *parts)
+    return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), *parts)
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder of this run below a warehouse path, so that jobs that write the same
+    table, model or export at once never touch each other's files."""
+    return warehouse_path(spark, *parts, f"run-{uuid.uuid4().hex}")

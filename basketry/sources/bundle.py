@@ -20,7 +20,7 @@ MANIFEST = "manifest"
 
 def _manifests(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema("version string, artifact string, row_count bigint, rank int") \
+        return spark.read.schema("version string, artifact string, row_count bigint, rank int, created timestamp") \
             .json(posixpath.join(root, "*", MANIFEST))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
@@ -55,23 +55,23 @@ def export_bundle(spark: SparkSession, root: str, artifacts: dict[str, DataFrame
     model, then write the manifest. Returns (artifact, row_count)."""
     version = version_name(spark, root, style)
     folder = posixpath.join(root, version)
-    rows = []
+    created, rows = datetime.now(timezone.utc), []
     for name, df in artifacts.items():
         path = posixpath.join(folder, name)
         df.write.mode("overwrite").parquet(path)
-        rows.append((version, name, spark.read.parquet(path).count(), rank))
+        rows.append((version, name, spark.read.parquet(path).count(), rank, created))
     if model is not None:
         model.write().overwrite().save(posixpath.join(folder, "als_model"))
-    manifest = spark.createDataFrame(rows, "version string, artifact string, row_count bigint, rank int")
+    manifest = spark.createDataFrame(rows, "version string, artifact string, row_count bigint, rank int, created timestamp")
     manifest.coalesce(1).write.mode("overwrite").json(posixpath.join(folder, MANIFEST))
     return spark.read.json(posixpath.join(folder, MANIFEST), schema=manifest.schema) \
         .select("artifact", "row_count")
 
 
 def latest_version(spark: SparkSession, root: str) -> str:
-    """Name of the newest version folder that has a manifest."""
+    """Name of the version folder with a manifest that was made last."""
     found = _manifests(spark, root)
-    latest = None if found is None else found.agg(F.max("version")).first()[0]
+    latest = None if found is None else found.agg(F.max_by("version", "created")).first()[0]
     if latest is None:
         raise FileNotFoundError(f"no complete bundle below {root}")
     return latest

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.session import warehouse_path
+from basketry.session import run_path, warehouse_path
 
 
 def table_name(layer: str | None, name: str) -> str:
@@ -24,37 +24,39 @@ def register_table(spark: SparkSession, layer: str | None, name: str, location:
     if layer:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     full = table_name(layer, name)
-    if spark.catalog.tableExists(full):
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {full}")
     return full
 
 
 def save_table(df: DataFrame, name: str, layer: str | None = None,
-               partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Overwrite (or append to) a layer's table and return a scan of it.
-
-    The table is a Parquet folder at a fixed place below the warehouse,
-    registered in the catalog, so a new session finds (and overwrites) what an
-    earlier one wrote. Returning the scan cuts the lineage: later stages read
-    the written files instead of recomputing the plan.
+               partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a layer's table and return a scan of what was written.
+
+    Every run writes a folder of its own below the table's place in the
+    warehouse and then points the catalog's table at it. Jobs that write one
+    table at the same time don't disturb each other (the last one stays), and
+    a DataFrame of an earlier version still reads its own rows. Folders of
+    earlier runs stay until somebody removes them.
     """
     spark = df.sparkSession
-    location = table_location(spark, layer, name)
-    writer = df.write.mode(mode).format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-    register_table(spark, layer, name, location)
+    location = run_path(spark, f"{layer}.db", name) if layer else run_path(spark, name)
+    df.write.partitionBy(*partition_by).parquet(location)
+    if not partition_by:
+        register_table(spark, layer, name, location)
     return spark.read.parquet(location)
 
 
-def save_compact(df: DataFrame, path: str, columns: Sequence[str], files: int = 1) -> int:
-    """Write the chosen columns as ``files`` Parquet files and count the rows read back."""
-    df.select(*columns).repartition(files).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+def save_compact(df: DataFrame, path: str, columns: Sequence[str], rows_per_file: int = 10_000_000) -> int:
+    """Write the chosen columns to the new folder ``path`` in few files, and check that
+    the rows read back are as many as were given. Returns their number."""
+    rows = df.count()
+    df.select(*columns).coalesce(-(-rows // rows_per_file) or 1).write.parquet(path)
+    found = df.sparkSession.read.parquet(path).count()
+    if found != rows:
+        raise RuntimeError(f"{path} holds {found} rows instead of {rows}")
+    return found
 
 
 def save_path(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

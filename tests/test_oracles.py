@@ -6,6 +6,11 @@ import pytest
 from basketry.plans import quality, recommend, reports, rfm_reports, segmentation, streams
 from compare import assert_same, duckdb_over
 
+
+def recency_at_report_date(spark, data_dir):
+    return rfm_reports.recency_as_of(spark, data_dir, rfm_reports.REPORT_AS_OF)
+
+
 CASES = [
     (segmentation.segment_summary, segmentation.SEGMENT_SUMMARY_SQL),
     (segmentation.clean_orders_silver, segmentation.CLEAN_ORDERS_SQL),
@@ -45,7 +50,7 @@ CASES = [
     (quality.null_counts, quality.NULL_COUNTS_SQL),
     (quality.data_quality_profile, quality.DATA_QUALITY_PROFILE_SQL),
     (rfm_reports.rfm_line_measures, rfm_reports.RFM_LINE_MEASURES_SQL),
-    (rfm_reports.recency_as_of, rfm_reports.RECENCY_AS_OF_SQL),
+    (recency_at_report_date, rfm_reports.RECENCY_AS_OF_SQL),
     (rfm_reports.rfm_code, rfm_reports.RFM_CODE_SQL),
     (rfm_reports.rfm_quartile_scores, rfm_reports.RFM_QUARTILE_SCORES_SQL),
     (rfm_reports.segment_grid, rfm_reports.SEGMENT_GRID_SQL),
