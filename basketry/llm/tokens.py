@@ -28,7 +28,7 @@ class TextEncoder:
     one piece. The ids equal those of encoding every text as a whole.
     """
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    def __init__(self, path: str, most_words: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -68,11 +68,12 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of every text."""
-        if len(self.words) > self.most_words:
-            self.words.clear()
         parts = [text.split(" ") for text in texts]
         firsts = [part.pop(0) for part in parts]
-        self._learn(set().union(*parts).difference(self.words))
+        words = set().union(*parts)
+        if len(self.words) > self.most_words:  # words that occur here again are the frequent ones
+            self.words = {word: self.words[word] for word in words if word in self.words}
+        self._learn(words.difference(self.words))
         out = []
         for text, first, ids, part in zip(texts, firsts, self.whole(firsts), parts):
             try:
