@@ -116,3 +116,21 @@ def freight_by_state(silver: DataFrame) -> DataFrame:
     """Total freight per customer state, smallest first."""
     return (silver.groupBy("customer_state").agg(F.sum("freight_value").alias("total_freight"))
             .orderBy(F.col("total_freight").asc_nulls_first(), F.col("customer_state").asc_nulls_last()))
+
+
+def seller_performance(orders: DataFrame, items: DataFrame, reviews: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller: state, delivered lines, revenue, freight and mean review score.
+
+    Repeated lines count again. A review counts once for each seller with a
+    delivered line in its order, however many lines that order has.
+    """
+    delivered = orders.where("order_status = 'delivered' and order_purchase_timestamp is not null").select("order_id")
+    lines = delivered.join(items.select("order_id", "seller_id", "price", "freight_value"), "order_id")
+    sales = lines.groupBy("seller_id").agg(
+        F.count("*").alias("delivered_lines"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
+    scores = reviews.groupBy("review_id", "order_id").agg(F.max("review_score").alias("review_score"))
+    means = lines.select("order_id", "seller_id").distinct().join(scores, "order_id") \
+        .groupBy("seller_id").agg(F.avg("review_score").alias("mean_review_score"))
+    states = sellers.select("seller_id", "seller_state")
+    return sales.join(states, "seller_id", "left").join(means, "seller_id", "left").select(
+        "seller_id", "seller_state", "delivered_lines", "revenue", "freight", "mean_review_score")

@@ -30,9 +30,10 @@ GRID_SEGMENTS = [
 
 
 def rfm_measures(lines: DataFrame, customer: str = "customer_id", order: str = "order_id",
-                 ts: str = "order_purchase_timestamp", amount: str = "price") -> DataFrame:
-    """Per customer: last purchase, recency in calendar days to the latest purchase
-    of the whole input, distinct orders, and summed amount with NULL as 0.
+                 ts: str = "order_purchase_timestamp", amount: str = "price",
+                 as_of: date | None = None) -> DataFrame:
+    """Per customer: last purchase, recency in calendar days to ``as_of`` (by default the
+    latest purchase of the whole input), distinct orders, and summed amount with NULL as 0.
 
     The anchor is a one-row aggregate of the per-customer rows used as a
     scalar subquery, so it never travels through the driver.
@@ -46,7 +47,8 @@ def rfm_measures(lines: DataFrame, customer: str = "customer_id", order: str = "
     # measure of ``per`` so that its plan equals the one the rows need, and
     # the join and shuffle beneath both are run once and reused.
     anchor = per.agg(F.struct(F.max("last_purchase").alias("latest"), F.max("frequency").alias("f"),
-                              F.max("monetary").alias("m"))).scalar().getField("latest")
+                              F.max("monetary").alias("m"))).scalar().getField("latest") \
+        if as_of is None else F.lit(as_of)
     return per.select(customer, "last_purchase",
                       days_between(F.col("last_purchase"), anchor).alias("recency"),
                       "frequency", F.coalesce("monetary", F.lit(0.0)).alias("monetary"))
@@ -68,22 +70,25 @@ def recency_as_of(measures: DataFrame, as_of: date | str | None = None,
 
 
 def score_columns(recency: str = "recency", frequency: str = "frequency",
-                  monetary: str = "monetary", scale: float = 1.0) -> dict[str, Column]:
-    """R, F and M scores 1-5 from the fixed bounds; ``scale`` multiplies the
-    monetary bounds for other currencies or price levels."""
+                  monetary: str = "monetary", scale: float = 1.0,
+                  recency_bounds: Sequence[float] = RECENCY_BOUNDS,
+                  frequency_bounds: Sequence[float] = FREQUENCY_BOUNDS,
+                  monetary_bounds: Sequence[float] = MONETARY_BOUNDS) -> dict[str, Column]:
+    """R, F and M scores 1-5 from four inclusive upper bounds each; ``scale`` multiplies
+    the monetary bounds for other currencies or price levels."""
     return {
-        "R_score": bin_score(F.col(recency), RECENCY_BOUNDS, RECENCY_SCORES, RECENCY_ELSE),
-        "F_score": bin_score(F.col(frequency), FREQUENCY_BOUNDS, FREQUENCY_SCORES, FREQUENCY_ELSE),
-        "M_score": bin_score(F.col(monetary), [b * scale for b in MONETARY_BOUNDS],
+        "R_score": bin_score(F.col(recency), recency_bounds, RECENCY_SCORES, RECENCY_ELSE),
+        "F_score": bin_score(F.col(frequency), frequency_bounds, FREQUENCY_SCORES, FREQUENCY_ELSE),
+        "M_score": bin_score(F.col(monetary), [b * scale for b in monetary_bounds],
                              MONETARY_SCORES, MONETARY_ELSE),
     }
 
 
-def rfm_bin_scores(rfm: DataFrame) -> DataFrame:
-    """Add R, F, M scores and their sum ``RFM_score`` (3-15)."""
+def rfm_bin_scores(rfm: DataFrame, **bounds: Sequence[float]) -> DataFrame:
+    """Add R, F, M scores and their sum ``RFM_score`` (3-15); ``bounds`` as in ``score_columns``."""
     if "recency" not in rfm.columns:
         raise ValueError("RFM scoring needs a 'recency' column")
-    scored = rfm.withColumns(score_columns())
+    scored = rfm.withColumns(score_columns(**bounds))
     return scored.withColumn("RFM_score", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int"))
 
 
@@ -110,9 +115,10 @@ def segment_activity(rfm: DataFrame) -> DataFrame:
         F.when(F.col("frequency") > 1, "VIP").when(F.col("recency") < 60, "Loyal").otherwise("Normal"))
 
 
-def rfm_segments(silver: DataFrame) -> DataFrame:
-    """Gold RFM table: measures, fixed-bound scores summed, and score segment."""
-    scored = segment_scores(rfm_bin_scores(rfm_measures(silver)))
+def rfm_segments(silver: DataFrame, as_of: date | None = None, **bounds: Sequence[float]) -> DataFrame:
+    """Gold RFM table: measures, scores summed, and score segment. ``as_of`` as in
+    ``rfm_measures``, ``bounds`` as in ``score_columns``."""
+    scored = segment_scores(rfm_bin_scores(rfm_measures(silver, as_of=as_of), **bounds))
     return scored.select("customer_id", "last_purchase", "recency", "frequency", "monetary",
                          "R_score", "F_score", "M_score", "RFM_score", "segment")
 

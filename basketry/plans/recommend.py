@@ -44,6 +44,15 @@ def als_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborative.factor_scores(pairs_of(inter), collaborative.factor_table(model, users, items))
 
 
+def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review interaction with the score that the factorisation predicts for it,
+    to judge its fit; replaces ``gold.als_predictions``."""
+    inter = materialized(review_interactions(spark, data_dir))
+    model, users, items = _fit(spark, inter, "review_score", "als_predictions")
+    factors = collaborative.factor_table(model, users, items)
+    return save_table(collaborative.factor_scores(inter, factors, out="prediction"), "als_predictions", layer="gold")
+
+
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.category_one_hot(translated(spark, data_dir))
 

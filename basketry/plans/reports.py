@@ -99,6 +99,12 @@ def freight_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.freight_by_state(silver_lines(spark, data_dir))
 
 
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines, revenue, freight and mean review score per seller."""
+    f = feeds(spark, data_dir)
+    return reports.seller_performance(f.orders, f.items, f.reviews, f.sellers)
+
+
 # Reference SQL (DuckDB dialect) of the jobs above, over views named like the
 # feeds; the checks compare each job with its statement.
 _SILVER = f"WITH silver AS ({CLEAN_ORDERS_SQL})"
@@ -230,3 +236,17 @@ FROM silver GROUP BY purchase_year, purchase_yearmonth ORDER BY purchase_year, p
 FREIGHT_BY_STATE_SQL = f"""{_SILVER}
 SELECT customer_state, sum(freight_value) AS total_freight FROM silver GROUP BY customer_state
 ORDER BY total_freight ASC NULLS FIRST, customer_state ASC NULLS LAST"""
+
+SELLER_PERFORMANCE_SQL = """
+WITH lines AS (
+  SELECT i.* FROM orders_dataset o JOIN order_items_dataset i ON o.order_id = i.order_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL),
+scores AS (
+  SELECT l.seller_id, avg(r.review_score) AS mean_review_score
+  FROM (SELECT DISTINCT seller_id, order_id FROM lines) l
+  JOIN (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews_dataset) r ON l.order_id = r.order_id
+  GROUP BY l.seller_id)
+SELECT l.seller_id, any_value(s.seller_state) AS seller_state, count(*) AS delivered_lines, sum(l.price) AS revenue,
+       sum(l.freight_value) AS freight, any_value(c.mean_review_score) AS mean_review_score
+FROM lines l LEFT JOIN sellers_dataset s ON l.seller_id = s.seller_id LEFT JOIN scores c ON l.seller_id = c.seller_id
+GROUP BY l.seller_id"""

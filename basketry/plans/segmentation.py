@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +87,13 @@ def rfm_segments_gold(spark: SparkSession, data_dir: str, silver: DataFrame | No
     return save_table(rfm.rfm_segments(lines), "rfm", layer="gold")
 
 
+def rfm_as_of(spark: SparkSession, data_dir: str, as_of: date | None = None, **bounds: Sequence[float]) -> DataFrame:
+    """Score every silver customer with recency to ``as_of`` (default today) and replace
+    ``gold.rfm_as_of``; ``bounds`` set other score bounds."""
+    scored = rfm.rfm_segments(silver_lines(spark, data_dir), as_of or date.today(), **bounds)
+    return save_table(scored, "rfm_as_of", layer="gold")
+
+
 def _gold_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_segments(silver_lines(spark, data_dir)).filter(F.col("customer_id").isNotNull())
 

@@ -43,6 +43,7 @@ CASES = [
     (reports.bottom_states, reports.BOTTOM_STATES_SQL),
     (reports.monthly_revenue, reports.MONTHLY_REVENUE_SQL),
     (reports.freight_by_state, reports.FREIGHT_BY_STATE_SQL),
+    (reports.seller_performance, reports.SELLER_PERFORMANCE_SQL),
     (quality.duplicate_count, quality.DUPLICATE_COUNT_SQL),
     (quality.duplicate_multiplicity, quality.DUPLICATE_MULTIPLICITY_SQL),
     (quality.null_fraction_wide, quality.NULL_FRACTION_WIDE_SQL),

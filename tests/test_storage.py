@@ -97,3 +97,21 @@ def test_factors_beat_the_mean(spark, data_root):
     fit, spread = scored.agg(F.sqrt(F.avg((F.col("als_score") - F.col("review_score")) ** 2)),
                              F.stddev_pop("review_score")).first()
     assert fit < spread
+
+
+def test_rfm_at_the_latest_purchase_equals_the_gold_table(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    gold = segmentation.rfm_segments_gold(spark, folder)
+    latest = gold.agg(F.max("last_purchase")).first()[0].date()
+    dated = segmentation.rfm_as_of(spark, folder, latest)
+    assert dated.exceptAll(gold).count() == 0 and dated.count() == gold.count()
+    strict = segmentation.rfm_as_of(spark, folder, latest, monetary_bounds=(-4, -3, -2, -1))
+    assert {r.M_score for r in strict.select("M_score").distinct().collect()} == {5}
+
+
+def test_predictions_keep_every_interaction(spark, data_root):
+    from basketry.plans import recommend
+    folder = f"{data_root}/sf0.001"
+    saved, given = recommend.als_predictions(spark, folder), recommend.review_interactions(spark, folder)
+    assert saved.count() == given.count() and saved.drop("prediction").exceptAll(given).count() == 0
+    assert saved.where("prediction is null or isnan(prediction)").count() == 0
