@@ -30,21 +30,22 @@ def best_cuts(length: int, ends: np.ndarray, costs: np.ndarray, window: int, fre
     """
     queue: deque[tuple[int, int]] = deque([(0, 0)])  # (place, f + place)
     came_from = {}
-
-    def add(place: int, cost: int) -> None:
-        best_place, best = queue[0]
-        value = window + cost + best
-        if place not in came_from:
-            came_from[place] = best_place
-            while queue[-1][1] >= value:
-                queue.pop()
-            queue.append((place, value))
-
+    head, best = 0, 0
     for place, cost in [*zip(ends.tolist(), costs.tolist()), (length, 0)]:
-        while queue[0][0] + window < place:
-            add(queue[0][0] + window, free_cut)
+        while (full := head + window) < place:
+            if full not in came_from:
+                came_from[full] = head
+                value = window + free_cut + best
+                while queue[-1][1] >= value:
+                    queue.pop()
+                queue.append((full, value))
             queue.popleft()
-        add(place, cost)
+            head, best = queue[0]
+        came_from[place] = head
+        value = window + cost + best
+        while queue[-1][1] >= value:
+            queue.pop()
+        queue.append((place, value))
     cuts = [length]
     while cuts[-1]:
         cuts.append(came_from[cuts[-1]])
