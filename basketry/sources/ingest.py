@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.sources.feeds import FEEDS, feed_schema
-from basketry.sources.sinks import register_table, table_location, table_name
+from basketry.sources.sinks import register_table, table_location
 
 
 def feed_stream(spark: SparkSession, name: str, source: str, fmt: str = "csv",
