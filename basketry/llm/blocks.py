@@ -22,7 +22,7 @@ Links = tuple[np.ndarray, np.ndarray]
 
 
 def link_in_blocks(members: DataFrame, group: list[str], weight: str, compare: Callable[[pd.DataFrame, pd.DataFrame], Links],
-                   block_rows: int = 2000, block_weight: int = 4_000_000) -> DataFrame:
+                   block_rows: int = 2000, block_weight: int = 4_000_000, once: list[str] | None = None) -> DataFrame:
     """``rep, links, component`` for the ``members`` that are linked with another.
 
     ``members`` has ``rep`` (a long; it can be in several groups), ``copies`` (the
@@ -30,7 +30,8 @@ def link_in_blocks(members: DataFrame, group: list[str], weight: str, compare: C
     gets two blocks of one group, or one block twice, and returns the linked
     positions; it must report each pair in one group only. ``links`` adds up
     the copies of linked members. A block holds about ``block_rows`` members and
-    ``block_weight`` in the column ``weight``.
+    ``block_weight`` in the column ``weight``. Members that agree in the columns ``once``
+    are one.
     """
     sizes = members.groupBy(*group).agg(F.greatest(
         F.ceil(F.count("*") / block_rows), F.ceil(F.sum(weight) / block_weight)).alias("_blocks"))
@@ -39,6 +40,7 @@ def link_in_blocks(members: DataFrame, group: list[str], weight: str, compare: C
         .withColumn("_i", F.least("_own", "_other")).withColumn("_j", F.greatest("_own", "_other"))
 
     def linked(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.drop_duplicates(once) if once else frame
         first = frame["_own"].to_numpy() == frame["_i"].iloc[0]
         same = frame["_i"].iloc[0] == frame["_j"].iloc[0]
         one, two = frame[first], frame if same else frame[~first]

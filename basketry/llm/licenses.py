@@ -36,8 +36,9 @@ def ascii_lower(text: Column) -> Column:
 
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
                   drift: int = 3, coverage: float = 0.7) -> DataFrame:
-    """``doc_id, label, exact, start, stop, score``: the places, in words from 0, where a
-    phrase or notice stands in a document's whole text.
+    """``doc_id, text_hash, label, exact, start, stop, score``: the places, in words from 0,
+    where a phrase or notice stands in a document's whole text. ``text_hash`` tells rows
+    that repeat a ``doc_id`` apart; rows that are equal in both have their places once.
 
     All rolling word pairs of the texts are joined by hash with the positions of
     the templates' pairs and compared as words. The hits of a template vote for
@@ -55,28 +56,28 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, n
         pairs, "template int, label string, exact boolean, at int, pairs int, one string, two string") \
         .withColumn("pair", F.xxhash64("one", "two"))
 
-    words = documents.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
-    rolling = words.where(F.size("words") > 1).select("doc_id", F.posexplode(F.arrays_zip(
+    words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    rolling = words.where(F.size("words") > 1).select("doc_id", "text_hash", F.posexplode(F.arrays_zip(
         F.slice("words", F.lit(1), F.size("words") - 1).alias("a"),
         F.slice("words", F.lit(2), F.size("words") - 1).alias("b"))).alias("place", "gram")) \
-        .select("doc_id", "place", "gram.a", "gram.b", F.xxhash64(F.lower("gram.a"), F.lower("gram.b")).alias("pair"))
+        .select("doc_id", "text_hash", "place", "gram.a", "gram.b", F.xxhash64(F.lower("gram.a"), F.lower("gram.b")).alias("pair"))
     hits = rolling.join(F.broadcast(table), "pair") \
         .where((ascii_lower(F.col("a")) == F.col("one")) & (ascii_lower(F.col("b")) == F.col("two")))
-    diagonals = hits.groupBy("doc_id", "template", "label", "exact", "pairs",
+    diagonals = hits.groupBy("doc_id", "text_hash", "template", "label", "exact", "pairs",
                              (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("place").alias("start"), (F.max("place") + 1).alias("stop"))
+        F.size(F.collect_set("at")).alias("votes"), F.min("place").alias("start"), (F.max("place") + 1).alias("stop"))
 
     exact = diagonals.where("exact and votes = pairs").select(
-        "doc_id", "label", "exact", "start", "stop", F.lit(1.0).alias("score"))
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+        "doc_id", "text_hash", "label", "exact", "start", "stop", F.lit(1.0).alias("score"))
+    along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     opens = (F.col("diagonal") - F.lag("diagonal").over(along) > drift).cast("int")
     spans = diagonals.where("not exact").withColumn("opens", F.coalesce(opens, F.lit(0))) \
         .withColumn("span", F.sum("opens").over(along)) \
-        .groupBy("doc_id", "template", "label", "exact", "pairs", "span").agg(
+        .groupBy("doc_id", "text_hash", "template", "label", "exact", "pairs", "span").agg(
             F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"))
     near = spans.withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))) \
         .where((F.col("score") >= coverage) & (F.col("stop") - F.col("start") <= F.col("pairs") + 1 + 2 * drift))
-    return exact.union(near.select("doc_id", "label", "exact", "start", "stop", "score"))
+    return exact.union(near.select("doc_id", "text_hash", "label", "exact", "start", "stop", "score"))
 
 
 def license_report(documents: DataFrame) -> DataFrame:
@@ -87,13 +88,14 @@ def license_report(documents: DataFrame) -> DataFrame:
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(labels)), ",")
 
-    places = scan_licenses(documents).groupBy("doc_id").agg(
+    places = scan_licenses(documents).groupBy("doc_id", "text_hash").agg(
         F.count_if("exact").alias("n_base"), F.min(F.when(F.col("exact"), F.col("start"))).alias("first_word"),
         F.max(F.when(F.col("exact"), F.col("start"))).alias("last_word"),
         joined(F.when(F.col("exact"), F.col("label"))).alias("base_labels"), joined(F.col("label")).alias("labels"),
         F.max("score").alias("score"))
-    counts = documents.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
-    return counts.join(places, "doc_id", "left").select(
+    counts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                              F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    return counts.join(places, ["doc_id", "text_hash"], "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
         F.col("first_word").cast("long"), F.col("last_word").cast("long"),
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),

@@ -95,6 +95,9 @@ def similar_documents(documents: DataFrame, similarity: float = 0.8, words: int
     it), ``component_id`` (the smallest ``doc_id`` reachable by links) and ``kept``
     (it is that one). A text without words links with nothing.
 
+    Rows that repeat a ``doc_id`` are copies if their sets are equal, else separate
+    classes that share links.
+
     Documents with equal sets are one class. MinHash bands, shuffled on their
     hashes, tie each class to the smallest of its band; the groups that result
     hold all candidates, and their full n-gram sets are compared exactly, in
@@ -107,6 +110,9 @@ def similar_documents(documents: DataFrame, similarity: float = 0.8, words: int
     factors = rng.integers(0, 1 << 32, bands * rows, dtype=np.uint32) | np.uint32(1)
     shifts = rng.integers(0, 1 << 32, bands * rows, dtype=np.uint32)
 
+    def digest(grams: np.ndarray) -> bytes:
+        return hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
+
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
@@ -123,8 +129,7 @@ def similar_documents(documents: DataFrame, similarity: float = 0.8, words: int
                 signed = np.zeros(bands, dtype=np.uint64)
                 for value in least.reshape(bands, rows).T.astype(np.uint64):
                     signed = _mixed(signed * np.uint64(3) + value)
-                out.append((key, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), len(grams),
-                            signed.view(np.int64)))
+                out.append((key, digest(grams), len(grams), signed.view(np.int64)))
             yield pd.DataFrame(out, columns=["doc_id", "set_id", "n_grams", "bands"])
 
     signed = documents.select("doc_id", "text").mapInPandas(
@@ -138,12 +143,13 @@ def similar_documents(documents: DataFrame, similarity: float = 0.8, words: int
     groups = connected_components(banded.join(hubs, ["band", "hash"]).select(
         F.col("rep").alias("a"), F.col("hub").alias("b")))
     members = groups.select(F.col("node").alias("rep"), F.col("component").alias("group")) \
-        .join(classes.select("rep", "copies", "n_grams"), "rep")
+        .join(classes.select("rep", "set_id", "copies", "n_grams"), "rep")
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame["grams"] = [word_grams(text, words).tobytes() for text in frame.pop("text")]
-            yield frame
+            grams = [word_grams(text, words) for text in frame.pop("text")]
+            frame["grams"] = [x.tobytes() for x in grams]
+            yield frame[[digest(x) == key for x, key in zip(grams, frame["set_id"])]]
 
     def compare(one: pd.DataFrame, two: pd.DataFrame) -> Links:
         sets = [[np.frombuffer(x, dtype=np.uint64) for x in frame["grams"]] for frame in (one, two)]
@@ -152,9 +158,9 @@ def similar_documents(documents: DataFrame, similarity: float = 0.8, words: int
         return np.nonzero(common >= similarity * union - 1e-6)
 
     texts = documents.select(F.col("doc_id").alias("rep"), "text")
-    sets = members.join(texts, "rep").select("rep", "group", "copies", "n_grams", "text").mapInPandas(
-        gather, "rep long, group long, copies long, n_grams long, grams binary")
-    linked = link_in_blocks(sets, ["group"], "n_grams", compare)
+    sets = members.join(texts, "rep").select("rep", "set_id", "group", "copies", "n_grams", "text").mapInPandas(
+        gather, "rep long, set_id binary, group long, copies long, n_grams long, grams binary")
+    linked = link_in_blocks(sets, ["group"], "n_grams", compare, once=["rep", "set_id"])
     return link_report(signed, classes, linked, ["set_id"], "doc_id")
 
 

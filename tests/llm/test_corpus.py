@@ -159,6 +159,17 @@ def test_similar_documents_equal_brute_force(spark):
         assert (r.n_links, r.component_id) == (sum(r.doc_id in link for link in links), root[r.doc_id])
 
 
+def test_repeated_rows_count_once_in_links_and_licences(spark):
+    text = " ".join(f"word{i}" for i in range(60)) + " mit license"
+    documents = corpus(spark, [text, text.replace("word0 ", "other "), "apache license"])
+    twice = documents.union(documents.where("doc_id = 0")).union(documents.where("doc_id = 2").selectExpr(
+        "1L as doc_id", "text", "lang", "source", "n_chars", "size", "shard"))
+    links = sorted((r.doc_id, r.component_id) for r in similar.similar_documents(twice).collect() if r.n_links == 2)
+    assert (0, 0) in links and links.count((0, 0)) == 2
+    found = sorted((r.doc_id, r.n_base, r.labels) for r in licenses.license_report(twice).collect())
+    assert found == [(0, 1, "mit"), (0, 1, "mit"), (1, 1, "apache"), (1, 1, "mit"), (2, 1, "apache")]
+
+
 def test_near_embeddings_find_links(spark):
     rng = np.random.default_rng(10)
     base = rng.normal(size=(150, 16))
