@@ -54,6 +54,14 @@ def _with_weight(translated: DataFrame, weight: str) -> DataFrame:
         one_hot(F.col("category_index"), F.col("category_count") - 1).alias("one_hot"))
 
 
+def unit_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
+    """``id`` and ``features``: the vectors at length 1, whose dot products are cosines.
+    Rows without a vector, or with a zero one, are left out."""
+    length = norm(F.col(vector))
+    return table.where(length > 0).select(
+        F.col(key).alias("id"), F.transform(vector, lambda x: x / length).alias("features"))
+
+
 def user_profiles(interactions: DataFrame, vectors: DataFrame) -> DataFrame:
     """Element-wise mean of the product vectors over a customer's interaction rows.
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import days_between
+from basketry.operators.collaborative import factor_top_n
+from basketry.operators.content import unit_vectors, user_profiles
 
 # Score multipliers per activity segment; the blend uses only the VIP boost,
 # the per-segment rule all three. Any other segment (or none) keeps 1.0.
@@ -76,23 +78,6 @@ def scoring_mode(scored: DataFrame, als_weight: float = 0.5, content_weight: flo
         F.when(F.col("content_missing"), F.col("als_score")).otherwise(hybrid).alias("hybrid_fallback"))
 
 
-def score_by_mode(scored: DataFrame, mode: str = "hybrid", als_weight: float = 0.5,
-                  content_weight: float = 0.5, fallback_to_als_only: bool = False) -> DataFrame:
-    """Replace ``content_score``/``als_score`` use by one ranking mode: 'als',
-    'content' or 'hybrid' (optionally ALS alone where content is missing).
-    The result carries ``score``."""
-    hybrid = F.lit(als_weight) * F.col("als_score") + F.lit(content_weight) * F.col("content_score")
-    if mode == "als":
-        score = F.col("als_score")
-    elif mode == "content":
-        score = F.col("content_score")
-    elif fallback_to_als_only:
-        score = F.when(F.col("content_missing"), F.col("als_score")).otherwise(hybrid)
-    else:
-        score = hybrid
-    return scored.withColumn("score", score.cast("double"))
-
-
 def top_n_per_customer(scored: DataFrame, n: int = 10, score: str = "final_score",
                        item: str = "product_id") -> DataFrame:
     """The ``n`` best rows per customer with a 1-based ``rank``, ties by item.
@@ -136,13 +121,19 @@ def unknown_customers(customers: DataFrame, known: DataFrame) -> DataFrame:
                                                 "customer_id", "left_anti")
 
 
-def best_rated_products(ratings: DataFrame, n: int = 20, rating: str = "review_score") -> DataFrame:
-    """The ``n`` products with the highest mean rating, ties by id, ranked 1..n;
-    ``purchase_count`` is the number of ratings."""
-    agg = ratings.groupBy("product_id").agg(F.avg(rating).alias("_mean"), F.count("*").alias("purchase_count"))
-    top = agg.orderBy(F.col("_mean").desc(), F.col("product_id").asc()).limit(n)
-    order = Window.orderBy(F.col("_mean").desc(), F.col("product_id").asc())
-    return top.withColumn("rank", F.row_number().over(order).cast("int")).drop("_mean")
+def best_rated_products(ratings: DataFrame, n: int = 20, rating: str = "review_score", prior: int = 10) -> DataFrame:
+    """The ``n`` products with the best ratings, ties by id, ranked 1..n; ``purchase_count``
+    is the number of ratings.
+
+    A product's mean counts as if it had ``prior`` more ratings at the mean of all:
+    (sum + prior x overall mean) / (count + prior). One top rating does not
+    beat hundreds of good ones."""
+    overall = ratings.agg(F.avg(rating)).scalar()
+    per = ratings.groupBy("product_id").agg(F.sum(rating).alias("_sum"), F.count(rating).alias("purchase_count"))
+    rated = per.withColumn("_mean", (F.col("_sum") + prior * overall) / (F.col("purchase_count") + prior))
+    order = [F.col("_mean").desc(), F.col("product_id").asc()]
+    top = rated.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).drop("_mean", "_sum")
 
 
 def _same_list_for_all(unknown: DataFrame, top: DataFrame) -> DataFrame:
@@ -161,25 +152,17 @@ def cold_start_by_content(customers: DataFrame, known: DataFrame, orders: DataFr
     similar (cosine) to the mean vector of what they bought, any status;
     customers without such purchases get the popularity list.
 
-    Cosine ranking is a dot-product ranking of unit vectors, so the bounded
-    broadcast top-n scorer serves it without a pair table.
+    Cosine ranking is a dot-product ranking of unit vectors, so the blocked
+    top-n scorer serves it without a pair table.
     """
-    from basketry.operators.collaborative import factor_top_n
-    from basketry.operators.content import user_profiles
-    from basketry.functions.scoring import norm
-
     unknown = unknown_customers(customers, known)
     bought = orders.select("order_id", "customer_id").join(items.select("order_id", "product_id"), "order_id") \
         .join(unknown, "customer_id", "left_semi")
     profiles = user_profiles(bought, vectors)
 
-    def unit(df: DataFrame, id_col: str, col: str) -> DataFrame:
-        n = norm(F.col(col))
-        return df.filter(n > 0).select(F.col(id_col).alias("id"),
-                                       F.transform(F.col(col), lambda x: x / n).alias("features"))
-
     one_vector = vectors.groupBy("product_id").agg(F.first("features").alias("features"))
-    top = factor_top_n(unit(profiles, "customer_id", "profile"), unit(one_vector, "product_id", "features"), top_n)
+    top = factor_top_n(unit_vectors(profiles, "customer_id", "profile"),
+                       unit_vectors(one_vector, "product_id", "features"), top_n)
     popularity = product_popularity(items)
     similar = top.join(popularity, "product_id", "left").select(
         "customer_id", "product_id", "rank",

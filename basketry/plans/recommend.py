@@ -3,7 +3,7 @@ ranking, bundles and serving lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import collaborative, content, ranking
@@ -15,6 +15,9 @@ from basketry.sources.sinks import save_compact, save_table
 # Settings of the factorisation used by the recommender.
 ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED = 2, 5, 0.1, 42
 
+# Grams that weigh as much as a category in content scores; raw grams would drown it.
+WEIGHT_SCALE = 10_000.0
+
 
 def pairs_of(interactions: DataFrame) -> DataFrame:
     """Distinct observed (customer, product) pairs: the candidates of the hybrid ranking."""
@@ -177,35 +180,66 @@ def recommendation_lookup(spark: SparkSession, data_dir: str, requests: DataFram
     return hits.unionByName(misses)
 
 
-def ranked_recommendations_full(spark: SparkSession, data_dir: str, n: int = 10, fetch: int = 50,
-                                floor: float = 0.0, per_category: int = 3, top_n_cold: int = 20) -> DataFrame:
-    """Final lists for every customer: ALS top-``fetch`` candidates over the whole
-    catalogue, bought products removed, content scores, boosted blend, score
-    floor, category diversity, top ``n`` with reasons, and popularity fill for
-    customers the model does not know."""
+def ranked_recommendations_full(spark: SparkSession, data_dir: str, n: int = 10, floor: float = 0.0,
+                                per_category: int = 3, top_n_cold: int = 20) -> DataFrame:
+    """Every customer's final list from the whole catalogue: products that the customer
+    never ordered, at most ``per_category`` of one category.
+
+    Customers with reviews get the ``n`` best by the boosted blend of factor and
+    content scores, with the part that counts most as reason; the others get
+    the ``top_n_cold`` most purchased products. Both rankings are one dot product: a
+    customer's vector holds weighted factors and taste profile, or a 1 that
+    meets the product's number of purchases. The boost scales all scores of a
+    customer alike, so it can wait until the lists are short.
+    """
     f = feeds(spark, data_dir)
     inter = materialized(review_interactions(spark, data_dir))
     model, users, items = _fit(spark, inter, "review_score", "als_full")
-    factors = collaborative.factor_table(model, users, items)
-    cands = collaborative.factor_top_n(factors.filter(F.col("kind") == "user"),
-                                       factors.filter(F.col("kind") == "item"), fetch)
-    fresh = ranking.remove_seen(cands, ranking.seen_pairs(f.orders, f.items)) \
-        .select("customer_id", "product_id", F.col("score").alias("als_score"))
-    scored = scored_candidates(spark, data_dir, fresh, inter)
-    boosted = ranking.blend_scores(scored, boosts=ranking.SEGMENT_BOOSTS)
-    kept = ranking.min_score(boosted, floor)
-    cats = ranking.product_categories(translated(spark, data_dir))
-    ranked = ranking.diversify(kept, cats, per_category=per_category, n=n)
-    explained = ranking.explain_scores(ranked, boosts=ranking.SEGMENT_BOOSTS)
-    model_part = explained.select(
-        "customer_id", "product_id", "rank", "final_score", "als_score", "content_score", "segment",
-        "top_reason", F.lit("model").alias("source"))
-    cold = ranking.cold_start(f.customers, inter, f.items, top_n_cold).select(
-        "customer_id", "product_id", "rank", F.col("purchase_count").cast("double").alias("final_score"),
-        F.lit(None).cast("double").alias("als_score"), F.lit(None).cast("double").alias("content_score"),
-        F.lit(None).cast("string").alias("segment"), F.lit("popularity").alias("top_reason"),
-        F.lit("cold_start").alias("source"))
-    return model_part.unionByName(cold)
+    factors = materialized(collaborative.factor_table(model, users, items))
+    products = translated(spark, data_dir)
+    listed = content.product_vectors(products, scale_weight=WEIGHT_SCALE)
+    profiles = materialized(content.user_profiles(inter, listed))
+    vectors = materialized(listed.groupBy("product_id").agg(F.min("features").alias("features")))
+    first = vectors.select(F.size("features")).first()
+    width = first[0] if first else 0
+
+    def half(name: str, size: int, weight: float = 1.0) -> Column:
+        values = F.transform(F.col(name).cast("array<double>"), lambda x: x * weight)
+        return F.coalesce(values, F.array_repeat(F.lit(0.0), size))
+
+    def factors_of(kind: str) -> DataFrame:
+        return factors.where(F.col("kind") == kind).select("id", F.col("features").alias("_factors"))
+
+    known = inter.select(F.col("customer_id").alias("id")).distinct()
+    everyone = f.customers.select(F.col("customer_id").alias("id")).where("id is not null").union(known).distinct()
+    wanted = everyone.join(known.withColumn("_known", F.lit(True)), "id", "left").join(factors_of("user"), "id", "left") \
+        .join(content.unit_vectors(profiles, "customer_id", "profile").withColumnRenamed("features", "_taste"), "id", "left") \
+        .select("id", F.concat(half("_factors", ALS_RANK, 0.5), half("_taste", width, 0.5),
+                               F.array(F.when(F.col("_known"), 0.0).otherwise(1.0))).alias("features"))
+    offered = ranking.product_categories(products).where("product_id is not null").withColumnRenamed("product_id", "id") \
+        .join(factors_of("item"), "id", "left") \
+        .join(content.unit_vectors(vectors, "product_id", "features").withColumnRenamed("features", "_content"), "id", "left") \
+        .join(ranking.product_popularity(f.items).withColumnRenamed("product_id", "id"), "id", "left") \
+        .select("id", "category", F.concat(
+            half("_factors", ALS_RANK), half("_content", width),
+            F.array(F.coalesce(F.col("purchase_count"), F.lit(0)).cast("double"))).alias("features"))
+    top = materialized(collaborative.factor_top_n(
+        wanted, offered, max(n, top_n_cold), ranking.seen_pairs(f.orders, f.items), per_category))
+
+    is_known = F.col("customer_id") == F.col("id")
+    pairs = top.join(known, is_known, "left_semi").select("customer_id", "product_id", "category")
+    scored = content.content_scores(collaborative.factor_scores(pairs, factors), profiles, vectors)
+    scored = ranking.attach_segments(scored, ranking.review_rfm_segments(inter))
+    kept = ranking.min_score(ranking.blend_scores(scored, boosts=ranking.SEGMENT_BOOSTS), floor)
+    explained = ranking.explain_scores(ranking.top_n_per_customer(kept, n), boosts=ranking.SEGMENT_BOOSTS)
+    by_model = explained.select(
+        "customer_id", "rank", "product_id", "category", F.lit("model").alias("source"), "als_score", "content_score",
+        ranking.boost_of(F.col("segment"), ranking.SEGMENT_BOOSTS).alias("boost"), "final_score", "top_reason")
+    none = F.lit(None).cast("double")
+    cold = top.join(known, is_known, "left_anti").where((F.col("score") > 0) & (F.col("rank") <= top_n_cold)).select(
+        "customer_id", "rank", "product_id", "category", F.lit("cold_start").alias("source"), none.alias("als_score"),
+        none.alias("content_score"), none.alias("boost"), none.alias("final_score"), F.lit("popularity").alias("top_reason"))
+    return by_model.unionByName(cold)
 
 
 # Reference SQL (DuckDB dialect) of the deterministic recommendation jobs.
@@ -322,7 +356,7 @@ FROM unknown u, top t WHERE t.rank <= 20"""
 
 
 def cold_start_by_rating(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
-    """Customers without reviews get the products with the best mean review score."""
+    """Customers without reviews get the products with the best reviews."""
     f = feeds(spark, data_dir)
     inter = review_interactions(spark, data_dir)
     return ranking.cold_start(f.customers, inter, f.items, top_n, strategy="rating", ratings=inter)
@@ -332,7 +366,8 @@ def cold_start_by_content(spark: SparkSession, data_dir: str, top_n: int = 20) -
     """Customers without reviews get the products closest to what they bought."""
     f = feeds(spark, data_dir)
     return ranking.cold_start_by_content(f.customers, review_interactions(spark, data_dir), f.orders, f.items,
-                                         product_vectors(spark, data_dir), top_n)
+                                         content.product_vectors(translated(spark, data_dir), scale_weight=WEIGHT_SCALE),
+                                         top_n)
 
 
 COLD_START_BY_RATING_SQL = f"""
@@ -340,7 +375,8 @@ WITH ri AS ({REVIEW_INTERACTIONS_SQL}),
 unknown AS (SELECT customer_id FROM customers_dataset
             WHERE customer_id NOT IN (SELECT customer_id FROM ri)),
 top AS (SELECT product_id, count(*) AS purchase_count,
-          row_number() OVER (ORDER BY avg(review_score) DESC, product_id) AS rank
+          row_number() OVER (ORDER BY (sum(review_score) + 10 * (SELECT avg(review_score) FROM ri)) / (count(*) + 10) DESC,
+                             product_id) AS rank
         FROM ri GROUP BY product_id)
 SELECT u.customer_id, t.product_id, CAST(t.rank AS INTEGER) AS rank, t.purchase_count
 FROM unknown u, top t WHERE t.rank <= 20"""

@@ -93,13 +93,37 @@ def test_factor_top_n_matches_brute_force_with_and_without_blocks(spark):
     it = spark.createDataFrame(items, "id string, features array<double>")
     want = _brute_top(users, items, 7)
     for limit in (10_000, 8):
-        got = collaborative.factor_top_n(u, it, 7, max_broadcast_items=limit).collect()
+        got = collaborative.factor_top_n(u, it, 7, user_rows=limit, item_rows=limit).collect()
         by_user = {}
         for r in sorted(got, key=lambda r: (r["customer_id"], r["rank"])):
             by_user.setdefault(r["customer_id"], []).append((r["product_id"], r["score"]))
         assert by_user == want
 
 
+def test_factor_top_n_without_seen_items_and_with_few_of_a_category(spark):
+    rng = np.random.default_rng(6)
+    users = [(f"u{i}", rng.integers(-3, 4, size=2).astype(float).tolist()) for i in range(20)]
+    items = [(f"i{i:02d}", rng.integers(-3, 4, size=2).astype(float).tolist(), f"c{i % 4}") for i in range(60)]
+    ranked = _brute_top(users, [item[:2] for item in items], len(items))
+    seen = {(u, i) for u, best in ranked.items() for i, _ in best[:50 if u == "u0" else int(u[1:]) % 5]}
+    category, want = {i: c for i, _, c in items}, {}
+    for u, best in ranked.items():
+        taken = []
+        for i, _ in best:
+            if (u, i) not in seen and [category[j] for j in taken].count(category[i]) < 2:
+                taken.append(i)
+        want[u] = taken[:5]
+    tables = (spark.createDataFrame(users, "id string, features array<double>"),
+              spark.createDataFrame(items, "id string, features array<double>, category string"))
+    bought = spark.createDataFrame(sorted(seen), "customer_id string, product_id string")
+    for rows in (10_000, 7):
+        got = collaborative.factor_top_n(*tables, 5, bought, 2, user_rows=rows, item_rows=rows).orderBy("customer_id", "rank")
+        lists = {}
+        for r in got.collect():
+            lists.setdefault(r["customer_id"], []).append(r["product_id"])
+        assert lists == want
+
+
 def test_als_factor_laws_on_review_interactions(spark, data_root):
     from basketry.plans import recommend
     d = f"{data_root}/sf0.001"
@@ -141,6 +165,42 @@ def test_kmeans_laws_on_gold_rfm(spark, data_root):
     assert [r["k"] for r in sweep] == list(range(2, 9)) and all(-1 <= r["silhouette"] <= 1 for r in sweep)
 
 
+def test_full_ranking_equals_brute_force(spark, data_root):
+    from basketry.operators import content, ranking
+    from basketry.plans import recommend
+    from basketry.plans.common import feeds, translated
+    d = f"{data_root}/sf0.001"
+    f, inter, products = feeds(spark, d), recommend.review_interactions(spark, d), translated(spark, d)
+    factors = {(r["kind"], r["id"]): np.array(r["features"], float) for r in recommend.als_factors(spark, d).collect()}
+    table = content.product_vectors(products, scale_weight=recommend.WEIGHT_SCALE)
+    vectors = {r["product_id"]: np.array(r["features"]) for r in table.collect()}
+    profiles = {r["customer_id"]: np.array(r["profile"]) for r in content.user_profiles(inter, table).collect()}
+    segments = {r["customer_id"]: r["segment"] for r in ranking.review_rfm_segments(inter).collect()}
+    bought = {tuple(r) for r in ranking.seen_pairs(f.orders, f.items).collect()}
+    catalogue = sorted(tuple(r) for r in ranking.product_categories(products).collect())
+    got = {}
+    for r in recommend.ranked_recommendations_full(spark, d).where("source = 'model'").orderBy("customer_id", "rank").collect():
+        got.setdefault(r["customer_id"], []).append(r["final_score"])
+
+    def cosine(a, b):
+        if a is None or b is None or not a.any() or not b.any():
+            return 0.0
+        return float(a @ b / np.linalg.norm(a) / np.linalg.norm(b))
+
+    for customer in sorted(segments)[::5]:
+        scored = []
+        for product, category in catalogue:
+            if (customer, product) not in bought:
+                als = float(factors[("user", customer)] @ factors.get(("item", product), np.zeros(2)))
+                blend = (als + cosine(profiles.get(customer), vectors.get(product))) / 2
+                scored.append((-round(blend * ranking.SEGMENT_BOOSTS[segments[customer]], 9), category))
+        taken = []
+        for score, category in sorted(scored, key=lambda x: x[0]):
+            if score <= 0 and len(taken) < 10 and [c for _, c in taken].count(category) < 3:
+                taken.append((-score, category))
+        assert np.allclose(got[customer], [x for x, _ in taken], atol=1e-6)
+
+
 def test_full_ranking_laws_on_real_tables(spark, data_root):
     """Final lists: nothing already bought, at most three per category, ranks
     1..k with scores that never rise, the score floor kept, ten at most, and
@@ -165,6 +225,8 @@ def test_full_ranking_laws_on_real_tables(spark, data_root):
     assert all(r["final_score"] >= 0.0 and not math.isnan(r["final_score"]) for r in model)
     assert {r["customer_id"] for r in model} <= reviewers
     assert {r["customer_id"] for r in cold} == customers - reviewers
+    assert all((r["customer_id"], r["product_id"]) not in bought for r in cold)
+    assert all(r["category"] == category[r["product_id"]] for r in rows)
     lists = {}
     for r in model:
         lists.setdefault(r["customer_id"], []).append(r)
