@@ -67,17 +67,15 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, n
                              (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.size(F.collect_set("at")).alias("votes"), F.min("place").alias("start"), (F.max("place") + 1).alias("stop"))
 
-    exact = diagonals.where("exact and votes = pairs").select(
-        "doc_id", "text_hash", "label", "exact", "start", "stop", F.lit(1.0).alias("score"))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
-    opens = (F.col("diagonal") - F.lag("diagonal").over(along) > drift).cast("int")
-    spans = diagonals.where("not exact").withColumn("opens", F.coalesce(opens, F.lit(0))) \
-        .withColumn("span", F.sum("opens").over(along)) \
+    opens = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > drift)
+    spans = diagonals.where("not exact or votes = pairs") \
+        .withColumn("opens", F.coalesce(opens.cast("int"), F.lit(0))).withColumn("span", F.sum("opens").over(along)) \
         .groupBy("doc_id", "text_hash", "template", "label", "exact", "pairs", "span").agg(
             F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"))
-    near = spans.withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))) \
-        .where((F.col("score") >= coverage) & (F.col("stop") - F.col("start") <= F.col("pairs") + 1 + 2 * drift))
-    return exact.union(near.select("doc_id", "text_hash", "label", "exact", "start", "stop", "score"))
+    return spans.withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))) \
+        .where((F.col("score") >= coverage) & (F.col("stop") - F.col("start") <= F.col("pairs") + 1 + 2 * drift)) \
+        .select("doc_id", "text_hash", "label", "exact", "start", "stop", "score")
 
 
 def license_report(documents: DataFrame) -> DataFrame:
