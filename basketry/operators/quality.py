@@ -83,3 +83,20 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
         F.lit(table_name).alias("table_name"), "column_name", "row_count", "duplicate_rows",
         "null_count",
         F.try_divide(F.col("null_count"), F.col("row_count")).cast("double").alias("null_fraction"))
+
+
+def rejected_lines(orders: DataFrame, items: DataFrame, status: str = "delivered") -> DataFrame:
+    """Lines and line-less orders that cleaning leaves out, each once, with the first
+    reason that applies: ``unknown_order``, ``status``, ``no_purchase_time`` or ``no_line``.
+
+    Among rows that repeat an order, one that would pass decides.
+    """
+    fault = F.when(F.col("order_status").eqNullSafe(status), F.when(F.col("order_purchase_timestamp").isNull(), 1).otherwise(0)) \
+        .otherwise(2)
+    known = orders.groupBy("order_id").agg(F.min(F.struct(fault.alias("fault"), "order_status")).alias("found"))
+    lines = items.groupBy("order_id", "order_item_id").agg(F.max("price").alias("price"))
+    reason = F.when(F.col("found").isNull(), "unknown_order").when(F.col("found.fault") == 2, "status") \
+        .when(F.col("found.fault") == 1, "no_purchase_time").when(F.col("order_item_id").isNull(), "no_line")
+    return known.join(lines, "order_id", "full").select(
+        "order_id", "order_item_id", reason.alias("reason"), F.col("found.order_status").alias("order_status"), "price") \
+        .where(F.col("reason").isNotNull())

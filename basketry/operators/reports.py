@@ -1,7 +1,8 @@
 """Sales reports over silver delivered lines.
 
-They count lines, not distinct orders or customers, as the sales team's
-reports always have. Grouping keeps text exactly as stored; NULL is a group.
+They count lines, as the sales team's reports always have, except where a
+report says that it counts orders or customers. Grouping keeps text exactly as
+stored; NULL is a group.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import (DAY_PART_COLUMNS, DAY_PARTS, day_part,
-                                         day_part_position, iso_weekday)
+                                         day_part_position, days_between, iso_weekday)
 
 
 def monthly_trend(silver: DataFrame, skip_first: int = 3) -> DataFrame:
@@ -134,3 +135,41 @@ def seller_performance(orders: DataFrame, items: DataFrame, reviews: DataFrame,
     states = sellers.select("seller_id", "seller_state")
     return sales.join(states, "seller_id", "left").join(means, "seller_id", "left").select(
         "seller_id", "seller_state", "delivered_lines", "revenue", "freight", "mean_review_score")
+
+
+def sales_by_month_and_state(silver: DataFrame) -> DataFrame:
+    """Lines, distinct orders, distinct customers and revenue per month and state, with
+    subtotals per month, per state and over all (``level`` names which a row is).
+
+    Lines are summed up per order first, so that the subtotals, which read their
+    input once for each level, read orders instead of lines.
+    """
+    per_order = silver.groupBy("purchase_yearmonth", "customer_state", "customer_id", "order_id").agg(
+        F.count("*").alias("lines"), F.sum("price").alias("revenue"))
+    levels = F.array(*[F.lit(name) for name in ("month_state", "month", "state", "all")])
+    totals = per_order.cube("purchase_yearmonth", "customer_state").agg(
+        F.element_at(levels, F.grouping_id().cast("int") + 1).alias("level"), F.sum("lines").alias("lines"),
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").alias("revenue"))
+    return totals.select("level", "purchase_yearmonth", "customer_state", "lines", "orders", "customers", "revenue",
+                         F.try_divide("revenue", "orders").alias("revenue_per_order"))
+
+
+def delivery_performance(silver: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Orders, mean days to delivery and mean review score per customer state, for late,
+    punctual and unknown deliveries.
+
+    An order counts once, however many lines or reviews it has; rows that repeat
+    an ``order_id`` agree in their dates. A review counts once.
+    """
+    arrived, due = F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date")
+    delivery = F.when(arrived > due, "late").when(arrived <= due, "on_time").otherwise("unknown")
+    days = days_between(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
+    orders = silver.select("order_id", "customer_state", delivery.alias("delivery"), days.alias("days")) \
+        .groupBy("order_id").agg(F.min("customer_state").alias("customer_state"),
+                                 F.min("delivery").alias("delivery"), F.min("days").alias("days"))
+    scores = reviews.groupBy("order_id", "review_id").agg(F.max("review_score").alias("score")) \
+        .groupBy("order_id").agg(F.sum("score").alias("score"), F.count("score").alias("reviews"))
+    return orders.join(scores, "order_id", "left").groupBy("customer_state", "delivery").agg(
+        F.count("*").alias("orders"), F.avg("days").alias("mean_delivery_days"),
+        F.try_divide(F.sum("score"), F.sum("reviews")).alias("mean_review_score"))

@@ -305,3 +305,29 @@ def segment_summary(gold: DataFrame) -> DataFrame:
         F.avg("recency").alias("recency_mean"),
         F.avg("frequency").alias("frequency_mean"),
     ).orderBy(F.col("customers").desc(), F.col("segment").asc())
+
+
+def segment_migration(silver: DataFrame) -> DataFrame:
+    """Customers by segment at the end of the month before and of each month.
+
+    Segments follow ``segment_scores`` on the purchases up to each month's last
+    day; ``New`` stands for customers without an earlier purchase. An order
+    counts in the month of its purchase time. Purchases are first summed up per customer and month,
+    and each sum stands until the customer's next month with a purchase, so a
+    customer never has more rows than there are months.
+    """
+    per_month = silver.where(F.col("customer_id").isNotNull()) \
+        .groupBy("customer_id", F.trunc("order_purchase_timestamp", "month").alias("first")) \
+        .agg(F.count_distinct("order_id").alias("orders"), F.max("order_purchase_timestamp").alias("last_purchase"))
+    history = Window.partitionBy("customer_id").orderBy("first")
+    until = F.coalesce(F.add_months(F.lead("first").over(history), -1), F.col("latest"))
+    standing = per_month.withColumn("latest", per_month.agg(F.max("first")).scalar()) \
+        .withColumns({"frequency": F.sum("orders").over(history), "until": until}) \
+        .withColumn("month", F.explode(F.sequence("first", "until", F.expr("interval 1 month"))))
+    measured = standing.withColumn("recency", days_between(F.col("last_purchase"), F.last_day("month")))
+    scores = score_columns()
+    scored = segment_scores(measured.withColumns({name: scores[name] for name in ("R_score", "F_score")}))
+    before = F.lag("segment", 1, "New").over(Window.partitionBy("customer_id").orderBy("month"))
+    return scored.select(F.date_format("month", "yyyyMM").alias("month"), before.alias("from_segment"),
+                         F.col("segment").alias("to_segment")) \
+        .groupBy("month", "from_segment", "to_segment").agg(F.count("*").alias("customers"))

@@ -105,6 +105,16 @@ def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seller_performance(f.orders, f.items, f.reviews, f.sellers)
 
 
+def sales_by_month_and_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and customers, lines and revenue by month and state, with subtotals."""
+    return reports.sales_by_month_and_state(silver_lines(spark, data_dir))
+
+
+def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and punctual deliveries per state: orders, days taken and review scores."""
+    return reports.delivery_performance(silver_lines(spark, data_dir), feeds(spark, data_dir).reviews)
+
+
 # Reference SQL (DuckDB dialect) of the jobs above, over views named like the
 # feeds; the checks compare each job with its statement.
 _SILVER = f"WITH silver AS ({CLEAN_ORDERS_SQL})"
@@ -250,3 +260,26 @@ SELECT l.seller_id, any_value(s.seller_state) AS seller_state, count(*) AS deliv
        sum(l.freight_value) AS freight, any_value(c.mean_review_score) AS mean_review_score
 FROM lines l LEFT JOIN sellers_dataset s ON l.seller_id = s.seller_id LEFT JOIN scores c ON l.seller_id = c.seller_id
 GROUP BY l.seller_id"""
+
+
+SALES_BY_MONTH_AND_STATE_SQL = f"""{_SILVER}
+SELECT CASE grouping(purchase_yearmonth, customer_state)
+         WHEN 0 THEN 'month_state' WHEN 1 THEN 'month' WHEN 2 THEN 'state' ELSE 'all' END AS level,
+  purchase_yearmonth, customer_state, count(*) AS lines, count(DISTINCT order_id) AS orders,
+  count(DISTINCT customer_id) AS customers, sum(price) AS revenue, sum(price) / count(DISTINCT order_id) AS revenue_per_order
+FROM silver GROUP BY CUBE (purchase_yearmonth, customer_state)"""
+
+DELIVERY_PERFORMANCE_SQL = f"""{_SILVER},
+o AS (
+  SELECT DISTINCT order_id, customer_state, CAST(order_purchase_timestamp AS DATE) AS bought,
+    CAST(order_delivered_customer_date AS DATE) AS arrived, CAST(order_estimated_delivery_date AS DATE) AS due
+  FROM silver),
+d AS (SELECT *, CASE WHEN arrived > due THEN 'late' WHEN arrived <= due THEN 'on_time' ELSE 'unknown' END AS delivery FROM o),
+r AS (
+  SELECT customer_state, delivery, avg(review_score) AS mean_review_score
+  FROM d JOIN (SELECT DISTINCT order_id, review_id, review_score FROM order_reviews_dataset) USING (order_id)
+  GROUP BY customer_state, delivery)
+SELECT d.customer_state, d.delivery, count(*) AS orders, avg(date_diff('day', bought, arrived)) AS mean_delivery_days,
+  any_value(r.mean_review_score) AS mean_review_score
+FROM d LEFT JOIN r ON d.customer_state IS NOT DISTINCT FROM r.customer_state AND d.delivery = r.delivery
+GROUP BY d.customer_state, d.delivery"""

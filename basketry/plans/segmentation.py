@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import clustering, quality, rfm
-from basketry.plans.common import silver_lines
+from basketry.plans.common import feeds, silver_lines
 from basketry.session import run_path
 from basketry.sources.sinks import save_table
 
@@ -165,6 +165,18 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_summary(rfm.rfm_segments(silver_lines(spark, data_dir)))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between RFM segments from one month end to the next."""
+    return rfm.segment_migration(silver_lines(spark, data_dir))
+
+
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set lines and orders that do not reach the silver table aside in
+    ``silver.clean_orders_rejected``, with the reason."""
+    f = feeds(spark, data_dir)
+    return save_table(quality.rejected_lines(f.orders, f.items), "clean_orders_rejected", layer="silver")
+
+
 # Reference SQL (DuckDB dialect) of the other segmentation jobs.
 _GOLD = f"WITH gold AS ({RFM_SEGMENTS_GOLD_SQL})"
 
@@ -194,3 +206,33 @@ SEGMENTATION_ENTRY_SQL = f"""{_GOLD}
 SELECT 'clean_orders' AS table_name, (SELECT count(*) FROM ({CLEAN_ORDERS_SQL})) AS row_count
 UNION ALL SELECT 'rfm', (SELECT count(*) FROM gold)
 UNION ALL SELECT 'clusters', (SELECT count(*) FROM gold WHERE customer_id IS NOT NULL)"""
+
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH silver AS ({CLEAN_ORDERS_SQL}),
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(order_purchase_timestamp)), max(order_purchase_timestamp),
+    INTERVAL 1 MONTH)) AS DATE) AS month FROM silver WHERE customer_id IS NOT NULL),
+standing AS (
+  SELECT month, customer_id, count(DISTINCT order_id) AS f,
+    date_diff('day', CAST(max(order_purchase_timestamp) AS DATE), last_day(month)) AS r
+  FROM months JOIN silver ON CAST(order_purchase_timestamp AS DATE) <= last_day(month)
+  WHERE customer_id IS NOT NULL GROUP BY month, customer_id),
+segments AS (
+  SELECT month, customer_id, CASE WHEN r <= 30 AND f > 4 THEN 'VIP' WHEN r <= 60 AND f > 2 THEN 'Loyal'
+    WHEN r > 60 THEN 'At Risk' ELSE 'Potential' END AS segment FROM standing)
+SELECT strftime(t.month, '%Y%m') AS month, coalesce(b.segment, 'New') AS from_segment, t.segment AS to_segment,
+  count(*) AS customers
+FROM segments t LEFT JOIN segments b ON b.customer_id = t.customer_id AND b.month = t.month - INTERVAL 1 MONTH
+GROUP BY ALL"""
+
+REJECTED_LINES_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_status, order_purchase_timestamp AS bought FROM orders_dataset),
+i AS (SELECT DISTINCT order_id, order_item_id, price FROM order_items_dataset),
+j AS (
+  SELECT coalesce(o.order_id, i.order_id) AS order_id, i.order_item_id,
+    CASE WHEN o.order_id IS NULL THEN 'unknown_order' WHEN o.order_status <> 'delivered' THEN 'status'
+      WHEN o.bought IS NULL THEN 'no_purchase_time' WHEN i.order_id IS NULL THEN 'no_line' END AS reason,
+    o.order_status, i.price
+  FROM o FULL JOIN i ON o.order_id = i.order_id)
+SELECT * FROM j WHERE reason IS NOT NULL"""

@@ -57,13 +57,3 @@ def save_compact(df: DataFrame, path: str, columns: Sequence[str], rows_per_file
     if found != rows:
         raise RuntimeError(f"{path} holds {found} rows instead of {rows}")
     return found
-
-
-def save_path(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Overwrite a Parquet folder and return a scan of it."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def table_count(spark: SparkSession, name: str) -> int:
-    return spark.table(name).count()

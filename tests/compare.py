@@ -1,8 +1,10 @@
-"""Compare a Spark result with a DuckDB result as multisets of rows."""
+"""Compare a Spark result with a DuckDB result: column names and kinds, and rows, in
+order where the SQL sorts them and as multisets otherwise."""
 
 from __future__ import annotations
 
 import math
+import re
 
 import duckdb
 
@@ -52,20 +54,36 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
-def same_rows(got: list, want: list, rel: float = 1e-9) -> tuple[bool, list]:
-    a = sorted((tuple(_plain(v) for v in r) for r in got), key=lambda r: tuple(map(_sort_key, r)))
-    b = sorted((tuple(_plain(v) for v in r) for r in want), key=lambda r: tuple(map(_sort_key, r)))
+def same_rows(got: list, want: list, rel: float = 1e-9, ordered: bool = False) -> tuple[bool, list]:
+    a, b = ([tuple(_plain(v) for v in r) for r in rows] for rows in (got, want))
+    if not ordered:
+        a, b = (sorted(rows, key=lambda r: tuple(map(_sort_key, r))) for rows in (a, b))
     if len(a) != len(b):
         return False, [f"row counts {len(a)} vs {len(b)}"]
     diffs = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
     return not diffs, diffs[:3]
 
 
+# Kinds of column types by how either engine's type names begin.
+_KINDS = {"whole": "tinyint|smallint|int|bigint|hugeint", "fraction": "double|float|decimal", "text": "string|varchar",
+          "time": "timestamp", "date": "date", "truth": "boolean"}
+
+
+def _kind(type_name: str) -> str:
+    name = type_name.lower()
+    if name.startswith("array") or name.endswith("]"):
+        return "list"
+    return next(kind for kind, names in _KINDS.items() if re.match(names, name))
+
+
 def assert_same(spark_df, con, sql: str, rel: float = 1e-9) -> None:
-    """Spark rows equal the SQL rows as multisets (floats within ``rel``); column names match."""
+    """Column names, kinds of types and rows equal those of the SQL (floats within ``rel``);
+    so does the order of rows if the statement ends in a sort."""
     got = spark_df.collect()
     rel_ = con.sql(sql)
     want = rel_.fetchall()
     assert list(spark_df.columns) == list(rel_.columns), (spark_df.columns, rel_.columns)
-    ok, diffs = same_rows(got, want, rel)
+    kinds = [_kind(t) for _, t in spark_df.dtypes], [_kind(str(t)) for t in rel_.types]
+    assert kinds[0] == kinds[1], (spark_df.dtypes, rel_.types)
+    ok, diffs = same_rows(got, want, rel, ordered=bool(re.search(r"ORDER BY[^()]*$", sql)))
     assert ok, f"rows differ, first: {diffs}"

@@ -44,6 +44,10 @@ CASES = [
     (reports.monthly_revenue, reports.MONTHLY_REVENUE_SQL),
     (reports.freight_by_state, reports.FREIGHT_BY_STATE_SQL),
     (reports.seller_performance, reports.SELLER_PERFORMANCE_SQL),
+    (reports.sales_by_month_and_state, reports.SALES_BY_MONTH_AND_STATE_SQL),
+    (reports.delivery_performance, reports.DELIVERY_PERFORMANCE_SQL),
+    (segmentation.rejected_lines, segmentation.REJECTED_LINES_SQL),
+    (segmentation.segment_migration, segmentation.SEGMENT_MIGRATION_SQL),
     (quality.duplicate_count, quality.DUPLICATE_COUNT_SQL),
     (quality.duplicate_multiplicity, quality.DUPLICATE_MULTIPLICITY_SQL),
     (quality.null_fraction_wide, quality.NULL_FRACTION_WIDE_SQL),
