@@ -31,7 +31,7 @@ def feed_source(data_dir: str, name: str) -> str:
 
 def _stream_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the streaming outputs that belong to one set of feeds."""
-    return warehouse_path(spark, "streams", _key(data_dir))
+    return warehouse_path(spark, "streaming", _key(data_dir))
 
 
 def _progress(spark: SparkSession, data_dir: str, *parts: str) -> str:

@@ -89,3 +89,35 @@ def test_incremental_silver_joins_late_lines_and_matches_batch(spark, scratch):
     incremental.run_monthly_revenue_stream(spark, silver, result, ck2)
     ok, diffs = same_rows(spark.read.parquet(result).collect(), monthly_revenue(batch).collect())
     assert ok, diffs
+
+
+def test_incremental_silver_resumes_between_its_steps(spark, scratch, monkeypatch):
+    """A run that stops after storing orders, or before joining, loses and repeats nothing."""
+    from datetime import datetime
+    folders = [os.path.join(scratch, name) for name in ("orders", "items")]
+    for folder in folders:
+        os.makedirs(folder)
+    cust = spark.createDataFrame([("c1", "u1", "01000", "city", "SP")], feed_schema("customers_dataset"))
+    silver, ck = os.path.join(scratch, "silver"), os.path.join(scratch, "ck")
+    append = incremental._append
+    for number in range(3):
+        _orders(spark, [_order(f"o{number}", "c1")]).toPandas().to_csv(
+            os.path.join(folders[0], f"{number}.csv"), index=False)
+        lines = [(f"o{order}", number + 1, "p1", "s1", datetime(2018, 1, 5), 10.0, 1.0) for order in range(3)]
+        spark.createDataFrame(lines, feed_schema("order_items_dataset")).toPandas().to_csv(
+            os.path.join(folders[1], f"{number}.csv"), index=False)
+        steps = iter(range(3))
+
+        def stop_midway(*args):
+            if next(steps) == number + 1:
+                raise InterruptedError
+            append(*args)
+        monkeypatch.setattr(incremental, "_append", stop_midway)
+        try:
+            incremental.run_silver_stream(spark, *folders, cust, silver, ck)
+        except InterruptedError:
+            pass
+    monkeypatch.setattr(incremental, "_append", append)
+    incremental.run_silver_stream(spark, *folders, cust, silver, ck)
+    got = sorted(tuple(r) for r in spark.read.parquet(silver).select("order_id", "order_item_id").collect())
+    assert got == [(f"o{order}", line) for order in range(3) for line in (1, 2, 3)]
