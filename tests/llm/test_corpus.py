@@ -206,6 +206,16 @@ def test_repeated_lines_go(spark):
     assert got == [texts[0], "second body", "", "top of many pages", texts[4], "", None]
 
 
+def test_near_lines_go_though_an_earlier_line_shares_their_ends(spark):
+    start, end = "all pages of this site begin with these words", "and they end with a notice about their use"
+    middles = ["one two three four five six seven eight", "some quite unlike wording stands just here now",
+               "some quite unlike wording stands just hers now"]
+    rows = lines.drop_repeated_lines(corpus(spark, [f"{start} {m} {end}" for m in middles])).orderBy("doc_id").collect()
+    assert [r.n_removed for r in rows] == [0, 0, 1]
+    near = corpus(spark, [f"{start} {m} {end}" for m in middles])
+    assert [tuple(r) for r in lines.repeated_lines(near, block_rows=1).collect()] == [(2, [0])]
+
+
 def test_licences_are_found_in_place(spark):
     notice = licenses.NOTICES["mit-notice"].replace("free of charge", "wholly free of charge")
     texts = ["Under the MIT License, or the mit-license.", "an apache  LICENSE", notice, "the mit", "apache (c) license"]
