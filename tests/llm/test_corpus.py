@@ -216,6 +216,33 @@ def test_near_lines_go_though_an_earlier_line_shares_their_ends(spark):
     assert [tuple(r) for r in lines.repeated_lines(near, block_rows=1).collect()] == [(2, [0])]
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_within_two_edits_go(spark):
+    rng, texts = random.Random(13), []
+    for size in [*range(5, 40), *range(40, 400, 24)] * 3:
+        line = "".join(rng.choices("abcdefgh é", k=size - 2)).join("xy")
+        edited = list(line)
+        for _ in range(1 if size < 10 else 2):
+            at = rng.randrange(len(edited))
+            edited[at:at + 1] = rng.choice([[], ["z"], ["z", edited[at]]])
+        texts += [line, "".join(edited)]
+    near = {i for i in range(1, len(texts), 2)
+            if edits(texts[i - 1], texts[i]) <= int(0.2 * max(len(texts[i - 1]), len(texts[i])))}
+    rows = lines.drop_repeated_lines(corpus(spark, texts)).collect()
+    assert len(near) > 100 and near <= {r.doc_id for r in rows if r.n_removed}
+    for r in rows:
+        if r.n_removed:
+            assert any(edits(t, texts[r.doc_id]) <= 0.2 * max(len(t), len(texts[r.doc_id])) for t in reversed(texts[:r.doc_id]))
+
+
 def test_licences_are_found_in_place(spark):
     notice = licenses.NOTICES["mit-notice"].replace("free of charge", "wholly free of charge")
     texts = ["Under the MIT License, or the mit-license.", "an apache  LICENSE", notice, "the mit", "apache (c) license"]
