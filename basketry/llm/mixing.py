@@ -124,16 +124,25 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
 
 
 def mixed_words(documents: DataFrame) -> DataFrame:
-    """Words that the default mix takes from each document, repeats counted."""
+    """Words that the default mix takes from each document, repeats counted, and the
+    ``shards`` and ``positions`` of its pieces there, in order of pass and first word."""
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, x: total + x["n_words"])
-    return mix_sources(documents).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mix_sources(documents).withColumn("pieces", F.array_sort("pieces")).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"),
+        F.col("pieces.shard").alias("shards"), F.col("pieces.position").alias("positions"))
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The default mix as whole documents with the input's columns, a row for each
-    time that a document is taken. Rows that repeat a ``doc_id`` share its fate."""
-    mix = mix_sources(documents, whole_documents=True).select(
-        F.col("doc_id").alias("_mixed_id"), F.size("pieces").alias("_times"))
-    mix = mix.groupBy("_mixed_id").agg(F.max("_times").alias("_times")).where("_times > 0")
-    return documents.join(mix, F.col("doc_id") == F.col("_mixed_id")) \
-        .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*documents.columns)
+def mixed_documents(documents: DataFrame, shards: int = 64) -> DataFrame:
+    """The default mix as whole documents, a row for each time that a document is taken:
+    the input's columns, ``mix_shard`` and ``mix_position``.
+
+    Each shard lies in one partition, sorted by position, which shuffles the sources
+    into one another. Rows that repeat a ``doc_id`` share its fate.
+    """
+    mix = mix_sources(documents, shards=shards, whole_documents=True) \
+        .select(F.col("doc_id").alias("_mixed_id"), "pieces") \
+        .groupBy("_mixed_id").agg(F.max_by("pieces", F.size("pieces")).alias("_pieces")).where(F.size("_pieces") > 0)
+    kept = [c for c in documents.columns if c not in ("mix_shard", "mix_position")]
+    return documents.join(mix, F.col("doc_id") == F.col("_mixed_id")).withColumn("_piece", F.explode("_pieces")) \
+        .select(*kept, F.col("_piece.shard").alias("mix_shard"), F.col("_piece.position").alias("mix_position")) \
+        .repartitionByRange(shards, "mix_shard").sortWithinPartitions("mix_shard", "mix_position")

@@ -107,5 +107,5 @@ def pack_documents(documents: DataFrame, window: int = 1024, tokenizer: str | No
         if parts:
             yield packed()
 
-    return documents.select("doc_id", "text").sortWithinPartitions("doc_id").mapInPandas(
+    return documents.select("doc_id", "text").mapInPandas(
         pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

@@ -1,6 +1,6 @@
 """Prepare a raw corpus for training: ``STAGES`` in order, each over all that the one
 before it kept. Every stage takes ``(spark, docs, data_dir)``; all but the last return
-the columns of ``documents``."""
+the columns of ``documents``, and the mix each row's place in it."""
 
 from __future__ import annotations
 
@@ -37,13 +37,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each source's documents as often as its weight asks for."""
+    """Take each source's documents as often as its weight asks for, shuffled into one another."""
     return mixing.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return packing.pack_documents(docs)
+    """Pack all documents into training sequences, in the order of the mix."""
+    shards = docs.repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_position")
+    return packing.pack_documents(shards)
 
 
 STAGES = [

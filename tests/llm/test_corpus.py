@@ -50,6 +50,25 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(target - words) <= 1 for target, words in taken.items())
 
 
+def test_mix_shuffles_sources_into_the_packed_order(spark, scratch):
+    import corpus_pipeline
+    texts = prose(14, 400)
+    documents = corpus(spark, texts, ["s1"] * 200 + ["s2"] * 200)
+    corpus_pipeline.mix_to_weights(spark, documents, scratch).write.parquet(os.path.join(scratch, "mixed"))
+    mixed = spark.read.parquet(os.path.join(scratch, "mixed"))
+    order = {}
+    for r in mixed.collect():
+        order.setdefault(r.mix_shard, []).append((r.mix_position, r.doc_id))
+    packed = {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, mixed, scratch).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        if r.start == 0:
+            packed.setdefault(r.sequence_id >> 40, []).append(r.doc_id)
+    runs = [" ".join(map(str, ids)) + " " for ids in packed.values()]
+    for shard in order.values():
+        assert any(" ".join(str(i) for _, i in sorted(shard)) + " " in run for run in runs)
+    assert any(ids != sorted(ids) for ids in packed.values())
+
+
 def test_split_quotas_add_up():
     counts = mixing.split_quotas(np.array([5, 0, 40, 17]), 8, np.random.default_rng(0))
     assert counts.sum(0).tolist() == [5, 0, 40, 17] and np.ptp(counts.sum(1)) <= 1
