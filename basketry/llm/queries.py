@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import (embeddings, fingerprints, languages, licenses, lines, mixing, packing, sharding, similar,
-                          token_files)
+from basketry.llm import (embeddings, fingerprints, languages, licenses, lines, manifest, mixing, packing, sharding,
+                          similar, token_files)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,8 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in each document."""
     return licenses.license_report(_documents(spark, data_dir))
+
+
+def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest of the corpus, proved against its root."""
+    return manifest.manifest_audit(_documents(spark, data_dir))
