@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import (embeddings, fingerprints, languages, licenses, lines, manifest, mixing, packing, sharding,
-                          similar, token_files)
+from basketry.llm import (alignment, embeddings, fingerprints, languages, licenses, lines, manifest, mixing, packing,
+                          sharding, similar, token_files)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,8 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a Merkle manifest of the corpus, proved against its root."""
     return manifest.manifest_audit(_documents(spark, data_dir))
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer relate in each document."""
+    return alignment.align_tokens(_documents(spark, data_dir))
