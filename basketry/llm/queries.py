@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm import (alignment, embeddings, fingerprints, languages, licenses, lines, manifest, mixing, packing,
-                          sharding, similar, token_files)
+                          scoring, sharding, similar, token_files)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,8 @@ def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece tokenizer relate in each document."""
     return alignment.align_tokens(_documents(spark, data_dir))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model of the corpus finds each document."""
+    return scoring.document_scores(_documents(spark, data_dir))
