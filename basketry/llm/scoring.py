@@ -98,13 +98,32 @@ def _summed(grams: np.ndarray, stats: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return key[first], grams[order[first]], np.add.reduceat(stats[order], first, axis=0) if len(key) else stats
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 on in as few bytes as the greatest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 def _blocks(grams: np.ndarray, stats: np.ndarray, bits: int) -> pd.DataFrame:
-    """Distinct n-grams as one row for each shard."""
+    """Distinct n-grams as one row for each shard: its distinct words, each n-gram as positions
+    in them, and the ``stats``, column by column."""
     key, grams, stats = _summed(grams, stats)
     shards = shards_of(key, bits)
     edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1)).tolist()
-    return pd.DataFrame([(int(shards[a]), grams[a:b].tobytes(), stats[a:b].tobytes(), None) for a, b in zip(edges, edges[1:])],
-                        columns=["shard", "grams", "stats", "tally"])
+    rows = []
+    for a, b in zip(edges, edges[1:]):
+        words, places = np.unique(grams[a:b], return_inverse=True)
+        rows.append((int(shards[a]), words.tobytes(), _narrow(places).tobytes(), stats[a:b].T.tobytes(), None))
+    return pd.DataFrame(rows, columns=["shard", "words", "grams", "stats", "tally"])
+
+
+def _unblocked(frame: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of ``length`` words and the stats of all rows of ``_blocks``."""
+    grams, stats = [], []
+    for words, places, numbers in zip(frame["words"], frame["grams"], frame["stats"]):
+        words = np.frombuffer(words, dtype=np.uint64)
+        grams.append(words[np.frombuffer(places, dtype=np.min_scalar_type(len(words) - 1))].reshape(-1, length))
+        stats.append(np.frombuffer(numbers, dtype=np.int64).reshape(-1, len(grams[-1])).T)
+    return np.concatenate(grams), np.concatenate(stats)
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -117,7 +136,7 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]
     return 0.5, 1.0, 1.5
 
 
-def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: int = 1 << 24) -> Model:
+def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: int = 1 << 25) -> Model:
     """Count all runs of ``order`` (2 or more) tokens in the documents' texts and write the model to ``folder``, a new one in
     shared storage. Null texts are empty. None are left out or cut off.
 
@@ -127,7 +146,7 @@ def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: i
     """
     texts = documents.select("text")
     bits = shard_bits(texts.agg(F.sum(F.length("text"))).first()[0] or 0, shard_size)
-    schema = "shard long, grams binary, stats binary, tally array<long>"
+    schema = "shard long, words binary, grams binary, stats binary, tally array<long>"
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
@@ -138,27 +157,25 @@ def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: i
                 held.append(_grams(words.hashes[numbers], sizes, order, words.hashes[words.known[BEGIN]]))
                 if sum(map(len, held)) > 3_000_000:
                     yield counted(held)
-                    held = []
         if held:
             yield counted(held)
 
     def counted(held: list[np.ndarray]) -> pd.DataFrame:
         grams = np.concatenate(held)
+        held.clear()
         return _blocks(grams, np.ones((len(grams), 1), dtype=np.int64), bits)
 
     def merged(length: int):
         def merge(frame: pd.DataFrame) -> pd.DataFrame:
             if frame["shard"].iloc[0] < 0:  # tallies of longer n-grams
                 return frame
-            grams = np.frombuffer(b"".join(frame["grams"]), dtype=np.uint64).reshape(-1, length)
-            stats = np.frombuffer(b"".join(frame["stats"]), dtype=np.int64).reshape(len(grams), -1)
-            key, grams, stats = _summed(grams, stats)
-            kept = dict(zip(_COLUMNS, stats.T)) if length < order else {"count": stats[:, 0].astype(np.float32)}
-            write_shard(f"{folder}/{length}", int(frame["shard"].iloc[0]), key, **kept)
+            key, grams, stats = _summed(*_unblocked(frame, length))
+            write_shard(f"{folder}/{length}", int(frame["shard"].iloc[0]), key,
+                        **{name: _narrow(values) for name, values in zip(_COLUMNS, stats.T)})
             counts, seen = stats[:, _COUNT], stats[:, min(_SEEN, stats.shape[1] - 1)]
             tally = [length, *(int((counts == i).sum()) for i in (1, 2, 3, 4)), int((counts > 0).sum()), int(counts.sum()),
                      int(seen.sum())]
-            out = [pd.DataFrame({"shard": [-1], "grams": [None], "stats": [None], "tally": [tally]})]
+            out = [pd.DataFrame({"shard": [-1], "words": [None], "grams": [None], "stats": [None], "tally": [tally]})]
             if length > 1:
                 real = counts > 0
                 grams, counts, seen = grams[real], counts[real], seen[real]
