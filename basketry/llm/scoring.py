@@ -89,13 +89,17 @@ def _key(grams: np.ndarray) -> np.ndarray:
     return key
 
 
-def _summed(grams: np.ndarray, stats: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams in order of their keys, with the sums of their ``stats``."""
+def _summed(grams: np.ndarray, stats: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams in order of their keys, with the sums of their ``stats``, or else their number."""
     key = _key(grams)
     order = np.argsort(key)
     key = key[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, dtype=np.int64)
-    return key[first], grams[order[first]], np.add.reduceat(stats[order], first, axis=0) if len(key) else stats
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    if stats is None:
+        summed = np.diff(first, append=len(key))[:, None]
+    else:
+        summed = np.add.reduceat(stats[order], first, axis=0) if len(key) else stats
+    return key[first], grams[order[first]], summed
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:
@@ -103,7 +107,7 @@ def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
-def _blocks(grams: np.ndarray, stats: np.ndarray, bits: int) -> pd.DataFrame:
+def _blocks(grams: np.ndarray, stats: np.ndarray | None, bits: int) -> pd.DataFrame:
     """Distinct n-grams as one row for each shard: its distinct words, each n-gram as positions
     in them, and the ``stats``, column by column."""
     key, grams, stats = _summed(grams, stats)
@@ -163,7 +167,7 @@ def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: i
     def counted(held: list[np.ndarray]) -> pd.DataFrame:
         grams = np.concatenate(held)
         held.clear()
-        return _blocks(grams, np.ones((len(grams), 1), dtype=np.int64), bits)
+        return _blocks(grams, None, bits)
 
     def merged(length: int):
         def merge(frame: pd.DataFrame) -> pd.DataFrame:
@@ -179,12 +183,10 @@ def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: i
             if length > 1:
                 real = counts > 0
                 grams, counts, seen = grams[real], counts[real], seen[real]
-                ending = np.zeros((len(grams), len(_COLUMNS)), dtype=np.int64)
-                ending[:, _COUNT], ending[:, _SEEN] = 1, seen
-                before = np.zeros_like(ending)
-                before[:, _TOTAL] = counts
-                before[:, _ONCE], before[:, _TWICE], before[:, _MORE] = counts == 1, counts == 2, counts > 2
-                out.append(_blocks(np.concatenate([grams[:, 1:], grams[:, :-1]]), np.concatenate([ending, before]), bits))
+                ending = _summed(grams[:, 1:], np.stack([np.ones_like(seen), seen], axis=1))
+                before = _summed(grams[:, :-1], np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1))
+                wide = [np.pad(ending[2], ((0, 0), (0, 4))), np.pad(before[2], ((0, 0), (2, 0)))]
+                out.append(_blocks(np.concatenate([ending[1], before[1]]), np.concatenate(wide), bits))
             return pd.concat(out)
         return merge
 
