@@ -122,12 +122,15 @@ def _blocks(grams: np.ndarray, stats: np.ndarray | None, bits: int) -> pd.DataFr
 
 def _unblocked(frame: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of ``length`` words and the stats of all rows of ``_blocks``."""
-    grams, stats = [], []
-    for words, places, numbers in zip(frame["words"], frame["grams"], frame["stats"]):
-        words = np.frombuffer(words, dtype=np.uint64)
-        grams.append(words[np.frombuffer(places, dtype=np.min_scalar_type(len(words) - 1))].reshape(-1, length))
-        stats.append(np.frombuffer(numbers, dtype=np.int64).reshape(-1, len(grams[-1])).T)
-    return np.concatenate(grams), np.concatenate(stats)
+    words = [np.frombuffer(raw, dtype=np.uint64) for raw in frame["words"]]
+    places = [np.frombuffer(raw, dtype=np.min_scalar_type(len(own) - 1)) for raw, own in zip(frame["grams"], words)]
+    ends = np.cumsum([len(some) // length for some in places]).tolist()
+    grams = np.empty((ends[-1], length), dtype=np.uint64)
+    stats = np.empty((ends[-1], len(frame["stats"].iloc[0]) // 8 // ends[0]), dtype=np.int64)
+    for begin, end, own, some, raw in zip([0, *ends], ends, words, places, frame["stats"]):
+        grams[begin:end] = own[some].reshape(-1, length)
+        stats[begin:end] = np.frombuffer(raw, dtype=np.int64).reshape(-1, end - begin).T
+    return grams, stats
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -159,7 +162,7 @@ def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: i
             for at in range(0, len(frame), 500):
                 numbers, sizes = words.number(frame["text"].iloc[at:at + 500].tolist())
                 held.append(_grams(words.hashes[numbers], sizes, order, words.hashes[words.known[BEGIN]]))
-                if sum(map(len, held)) > 3_000_000:
+                if sum(map(len, held)) > 2_000_000:
                     yield counted(held)
         if held:
             yield counted(held)
@@ -180,9 +183,10 @@ def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: i
             tally = [length, *(int((counts == i).sum()) for i in (1, 2, 3, 4)), int((counts > 0).sum()), int(counts.sum()),
                      int(seen.sum())]
             out = [pd.DataFrame({"shard": [-1], "words": [None], "grams": [None], "stats": [None], "tally": [tally]})]
+            del key
             if length > 1:
-                real = counts > 0
-                grams, counts, seen = grams[real], counts[real], seen[real]
+                if not (real := counts > 0).all():  # contexts alone
+                    grams, counts, seen = grams[real], counts[real], seen[real]
                 ending = _summed(grams[:, 1:], np.stack([np.ones_like(seen), seen], axis=1))
                 before = _summed(grams[:, :-1], np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1))
                 wide = [np.pad(ending[2], ((0, 0), (0, 4))), np.pad(before[2], ((0, 0), (2, 0)))]
