@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class Model:
 class WordHashes:
     """Turns texts into arrays of word numbers, and keeps the hash of every word met."""
 
-    def __init__(self, most: int = 400_000):
+    def __init__(self, most: int = 300_000):
         self.most = most
         self.cleared = 0
         self.clear()
@@ -121,13 +122,14 @@ def _blocks(grams: np.ndarray, stats: np.ndarray | None, bits: int) -> pd.DataFr
 
 
 def _unblocked(frame: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of ``length`` words and the stats of all rows of ``_blocks``."""
-    words = [np.frombuffer(raw, dtype=np.uint64) for raw in frame["words"]]
-    places = [np.frombuffer(raw, dtype=np.min_scalar_type(len(own) - 1)) for raw, own in zip(frame["grams"], words)]
+    """The n-grams of ``length`` words and the stats of all rows of ``_blocks``, which are taken out of ``frame``."""
+    words = [np.frombuffer(raw, dtype=np.uint64) for raw in frame.pop("words")]
+    places = [np.frombuffer(raw, dtype=np.min_scalar_type(len(own) - 1)) for raw, own in zip(frame.pop("grams"), words)]
+    numbers = frame.pop("stats")
     ends = np.cumsum([len(some) // length for some in places]).tolist()
     grams = np.empty((ends[-1], length), dtype=np.uint64)
-    stats = np.empty((ends[-1], len(frame["stats"].iloc[0]) // 8 // ends[0]), dtype=np.int64)
-    for begin, end, own, some, raw in zip([0, *ends], ends, words, places, frame["stats"]):
+    stats = np.empty((ends[-1], len(numbers.iloc[0]) // 8 // ends[0]), dtype=np.int64)
+    for begin, end, own, some, raw in zip([0, *ends], ends, words, places, numbers):
         grams[begin:end] = own[some].reshape(-1, length)
         stats[begin:end] = np.frombuffer(raw, dtype=np.int64).reshape(-1, end - begin).T
     return grams, stats
@@ -170,6 +172,7 @@ def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: i
     def counted(held: list[np.ndarray]) -> pd.DataFrame:
         grams = np.concatenate(held)
         held.clear()
+        pa.default_memory_pool().release_unused()
         return _blocks(grams, None, bits)
 
     def merged(length: int):
@@ -177,6 +180,7 @@ def train_model(documents: DataFrame, folder: str, order: int = 2, shard_size: i
             if frame["shard"].iloc[0] < 0:  # tallies of longer n-grams
                 return frame
             key, grams, stats = _summed(*_unblocked(frame, length))
+            pa.default_memory_pool().release_unused()
             write_shard(f"{folder}/{length}", int(frame["shard"].iloc[0]), key,
                         **{name: _narrow(values) for name, values in zip(_COLUMNS, stats.T)})
             counts, seen = stats[:, _COUNT], stats[:, min(_SEEN, stats.shape[1] - 1)]
