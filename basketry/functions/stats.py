@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 from basketry.session import checkpoint_root
 
 
+#: Money while it is summed: floating-point sums depend on the order of their rows.
+MONEY = "decimal(38,6)"
+
+
+def exact_sum(amount: str) -> Column:
+    """The sum of an amount of money, free of rounding errors; NULL if all amounts are."""
+    return F.sum(F.col(amount).cast("decimal(28,6)")).cast("double")
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
     cond = None
     for c in cols:
@@ -65,6 +74,34 @@ def running_total(df: DataFrame, order_by: Sequence[Column], weight: str | None
                          offsets["_group_total"].alias(f"{out}_total"))
 
 
+def latest_before(df: DataFrame, group: str, order: str, weight: str) -> DataFrame:
+    """Add ``weight_before`` and ``latest_before``: the total ``weight`` of the group's rows that
+    come earlier in ``order``, and the latest ``order`` among them.
+
+    Rows must be unique in (group, order). Groups may hold any share of the rows: they are
+    cut where ranges of rows end. Only the groups that a range begins in the middle of
+    need anything from earlier ranges, at most one for each range.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, group, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+    def earlier(*keys: str, by: str):
+        return Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+
+    inside, across = earlier("_range", group, by=order), earlier(group, by="_range")
+    carried = ranged.groupBy("_range", group).agg(F.sum(weight).alias("_w"), F.max(order).alias("_o")).select(
+        "_range", group, F.sum("_w").over(across).alias("_weight"), F.max("_o").over(across).alias("_latest")) \
+        .where("_latest is not null")
+    found = ranged.withColumns({"_w": F.sum(weight).over(inside), "_o": F.max(order).over(inside)}) \
+        .join(F.broadcast(carried), ["_range", group], "left")
+    return found.select(
+        *(F.col(c) for c in df.columns),
+        (F.coalesce("_w", F.lit(0)) + F.coalesce("_weight", F.lit(0))).alias("weight_before"),
+        F.coalesce("_o", "_latest").alias("latest_before"))
+
+
 def dense_index(counts: DataFrame, id_col: str, count_col: str, out: str = "idx",
                 group_cols: Sequence[str] = ()) -> DataFrame:
     """Number distinct ids 0..n-1 by count descending, ties by id ascending,

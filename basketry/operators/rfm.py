@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.calendar import days_between
 from basketry.functions.scoring import bin_score
-from basketry.functions.stats import exact_percentiles, lower_median
+from basketry.functions.stats import exact_percentiles, exact_sum, lower_median
 
 # Inclusive upper bounds of the fixed score bins and the score of each bin;
 # a value above every bound (or NULL) takes the last score.
@@ -41,17 +41,22 @@ def rfm_measures(lines: DataFrame, customer: str = "customer_id", order: str = "
     per = lines.groupBy(customer).agg(
         F.max(ts).alias("last_purchase"),
         F.count_distinct(order).alias("frequency"),
-        F.sum(F.coalesce(F.col(amount).cast("double"), F.lit(0.0))).alias("monetary"))
+        F.coalesce(exact_sum(amount), F.lit(0.0)).alias("monetary"))
     # The latest purchase of the input is the latest of the customers' last
     # purchases (the NULL customer is a group too). The anchor aggregates every
     # measure of ``per`` so that its plan equals the one the rows need, and
     # the join and shuffle beneath both are run once and reused.
+    return with_recency(per, as_of)
+
+
+def with_recency(per: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Add ``recency`` to customers' measures: days to ``as_of``, or to the latest purchase of all."""
     anchor = per.agg(F.struct(F.max("last_purchase").alias("latest"), F.max("frequency").alias("f"),
                               F.max("monetary").alias("m"))).scalar().getField("latest") \
         if as_of is None else F.lit(as_of)
-    return per.select(customer, "last_purchase",
-                      days_between(F.col("last_purchase"), anchor).alias("recency"),
-                      "frequency", F.coalesce("monetary", F.lit(0.0)).alias("monetary"))
+    customer = [c for c in per.columns if c not in ("last_purchase", "frequency", "monetary")]
+    return per.select(*customer, "last_purchase", days_between(F.col("last_purchase"), anchor).alias("recency"),
+                      "frequency", "monetary")
 
 
 def rfm_line_measures(paid: DataFrame) -> DataFrame:
@@ -118,7 +123,12 @@ def segment_activity(rfm: DataFrame) -> DataFrame:
 def rfm_segments(silver: DataFrame, as_of: date | None = None, **bounds: Sequence[float]) -> DataFrame:
     """Gold RFM table: measures, scores summed, and score segment. ``as_of`` as in
     ``rfm_measures``, ``bounds`` as in ``score_columns``."""
-    scored = segment_scores(rfm_bin_scores(rfm_measures(silver, as_of=as_of), **bounds))
+    return scored_segments(rfm_measures(silver, as_of=as_of), **bounds)
+
+
+def scored_segments(measures: DataFrame, **bounds: Sequence[float]) -> DataFrame:
+    """Gold RFM rows from customers' measures."""
+    scored = segment_scores(rfm_bin_scores(measures, **bounds))
     return scored.select("customer_id", "last_purchase", "recency", "frequency", "monetary",
                          "R_score", "F_score", "M_score", "RFM_score", "segment")
 

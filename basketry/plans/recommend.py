@@ -3,10 +3,12 @@ ranking, bundles and serving lookups."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import collaborative, content, ranking
+from basketry.operators import collaborative, content, evaluation, ranking
 from basketry.plans.common import feeds, materialized, review_interactions, spend_interactions, translated
 from basketry.session import run_path, warehouse_path
 from basketry.sources import bundle
@@ -78,22 +80,31 @@ def review_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.review_rfm_segments(review_interactions(spark, data_dir))
 
 
-def scored_candidates(spark: SparkSession, data_dir: str, collaborative_scores: DataFrame,
-                      inter: DataFrame | None = None) -> DataFrame:
+def scored_candidates(spark: SparkSession, data_dir: str, collaborative_scores: DataFrame) -> DataFrame:
     """Observed pairs with a collaborative score (``als_score``, given), content
-    score, ``content_missing`` flag and activity segment. ``inter`` are the
-    review interactions when the caller already holds them."""
-    inter = inter if inter is not None else materialized(review_interactions(spark, data_dir))
-    vectors = product_vectors(spark, data_dir)
+    score, ``content_missing`` flag and activity segment."""
+    inter = materialized(review_interactions(spark, data_dir))
+    return with_content_and_segment(collaborative_scores, inter, product_vectors(spark, data_dir))
+
+
+def with_content_and_segment(collaborative_scores: DataFrame, inter: DataFrame, vectors: DataFrame) -> DataFrame:
     with_content = content.content_scores(collaborative_scores, content.user_profiles(inter, vectors),
                                           vectors, with_missing_flag=True)
     return ranking.attach_segments(with_content, ranking.review_rfm_segments(inter))
 
 
-def blended(spark: SparkSession, data_dir: str, collaborative_scores: DataFrame,
-            inter: DataFrame | None = None) -> DataFrame:
+def hybrid_ranking(inter: DataFrame, vectors: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best observed products of each customer of the review interactions by the
+    boosted blend of factor and content scores. ``inter`` is read several times."""
+    model, users, items = _fit(inter.sparkSession, inter, "review_score", "als_hybrid")
+    als = collaborative.factor_scores(pairs_of(inter), collaborative.factor_table(model, users, items))
+    scored = ranking.blend_scores(with_content_and_segment(als, inter, vectors))
+    return ranking.top_n_per_customer(scored, n).select("customer_id", "product_id", "rank", "final_score", "segment")
+
+
+def blended(spark: SparkSession, data_dir: str, collaborative_scores: DataFrame) -> DataFrame:
     """Half-and-half blend boosted for VIPs, for every scored pair."""
-    scored = scored_candidates(spark, data_dir, collaborative_scores, inter)
+    scored = scored_candidates(spark, data_dir, collaborative_scores)
     return ranking.blend_scores(scored).select("customer_id", "product_id", "als_score", "content_score",
                                                "segment", "final_score")
 
@@ -120,15 +131,20 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> D
     export whose rows are counted back. The interactions feed five branches,
     so they are materialised once."""
     inter = materialized(review_interactions(spark, data_dir))
-    model, users, items = _fit(spark, inter, "review_score", "als_hybrid")
-    als = collaborative.factor_scores(pairs_of(inter), collaborative.factor_table(model, users, items))
-    ranked = ranking.top_n_per_customer(blended(spark, data_dir, als, inter), n)
-    out = ranked.select("customer_id", "product_id", "rank", "final_score", "segment")
-    written = save_table(out, "recommendations", layer="gold")
+    written = save_table(hybrid_ranking(inter, product_vectors(spark, data_dir), n), "recommendations", layer="gold")
     save_compact(written, run_path(spark, "exports", "recommendations"), written.columns)
     return written
 
 
+def holdout_evaluation(spark: SparkSession, data_dir: str, split: date = date(2018, 7, 1)) -> DataFrame:
+    """How many later purchases each way to rank products would have named, when it learned
+    from the purchases before ``split`` alone."""
+    train, test = evaluation.split_by_time(review_interactions(spark, data_dir), split)
+    lists = evaluation.recommended_lists(train, test, product_vectors(spark, data_dir), rank=ALS_RANK,
+                                         max_iter=ALS_ITERATIONS, reg=ALS_REG, seed=ALS_SEED)
+    return evaluation.holdout_report(lists, test)
+
+
 def bundle_root(spark: SparkSession) -> str:
     return warehouse_path(spark, "bundles", "recommender")
 

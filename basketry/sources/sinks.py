@@ -19,14 +19,44 @@ def table_location(spark: SparkSession, layer: str | None, name: str) -> str:
     return warehouse_path(spark, f"{layer}.db", name) if layer else warehouse_path(spark, name)
 
 
-def register_table(spark: SparkSession, layer: str | None, name: str, location: str) -> str:
-    """Make the Parquet folder ``location`` known to the catalog as ``layer.name``."""
+def table_version(spark: SparkSession, layer: str | None, name: str, prop: str | None = None) -> str | None:
+    """The folder that the catalog's table points at, or its property ``prop``; None without one."""
+    full = table_name(layer, name)
+    if not spark.catalog.tableExists(full):
+        return None
+    if prop:
+        found = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+        return found.get(prop)
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
+    return next(row["data_type"] for row in details if row["col_name"] == "Location")
+
+
+def register_table(spark: SparkSession, layer: str | None, name: str, location: str,
+                   partition_by: Sequence[str] = ()) -> str:
+    """Make the Parquet folder ``location`` known to the catalog as ``layer.name``.
+
+    A table with the same columns is pointed at the new folder in one step. One with others,
+    or with partitions, is entered anew; its files stay. A table whose files
+    belong to the catalog is never replaced.
+    """
     if layer:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     full = table_name(layer, name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {full}")
+    if spark.catalog.tableExists(full):
+        same = spark.table(full).schema.jsonValue() == spark.read.parquet(location).schema.jsonValue()
+        parted = any(column.isPartition for column in spark.catalog.listColumns(full))
+        if same and not partition_by and not parted:
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {full}")
+            return full
+        if spark.catalog.getTable(full).tableType != "EXTERNAL":
+            raise ValueError(f"{full} keeps its own files; remove it first to replace it")
+        spark.sql(f"DROP TABLE {full}")
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(location).schema)
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {parts} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(full)
     return full
 
 
@@ -43,8 +73,7 @@ def save_table(df: DataFrame, name: str, layer: str | None = None,
     spark = df.sparkSession
     location = run_path(spark, f"{layer}.db", name) if layer else run_path(spark, name)
     df.write.partitionBy(*partition_by).parquet(location)
-    if not partition_by:
-        register_table(spark, layer, name, location)
+    register_table(spark, layer, name, location, partition_by)
     return spark.read.parquet(location)
 
 
