@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.tables import HashTable, mixed, shard_bits, shards_of, write_shard
-from basketry.llm.tokens import tokenizer_path
+from basketry.llm.tokens import byte_of_character, tokenizer_path
 from basketry.session import checkpoint_path
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -39,14 +39,6 @@ _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _NUMBERS = ("n_a", "n_b", "n_groups")
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies write a visible character for every byte: printable bytes
-    stand for themselves, the others follow from 256 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-
-
 class TokenAligner:
     """Both tokenizers, and the bytes that each of their ids stands for."""
 
@@ -58,7 +50,7 @@ class TokenAligner:
         self.a = Tokenizer.from_file(byte_file)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=piece_file)
-        bytes_of = _byte_of_character()
+        bytes_of = byte_of_character()
         self.a_bytes = [bytes(bytes_of.get(c, 63) for c in self.a.id_to_token(i) or "")
                         for i in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(MARK, " ").encode("utf-8")

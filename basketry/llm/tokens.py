@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,6 +20,53 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def byte_of_character() -> dict[str, int]:
+    """Byte-level vocabularies write a visible character for every byte: printable bytes
+    stand for themselves, the others follow from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
+
+#: The character that stands for each byte.
+_SHOWN = {byte: character for character, byte in byte_of_character().items()}
+#: The first script whose letters are left to the tokenizer's own tables.
+_OTHER_SCRIPTS = "\u0530"
+
+
+class _Words(dict):
+    """The ids of words as bytes; new ones are encoded when they are looked up.
+
+    ``space`` stands before every word, if given. None stands for a word with white
+    space at an end, which can't be encoded by itself.
+    """
+
+    def __init__(self, tokenizer, dtype: np.dtype, space: str = "", known=()):
+        super().__init__(known)
+        self.tokenizer, self.kind, self.space = tokenizer, dtype.char, space
+        #: Words at the start of a line, line breaks, and marks at the end of a word: tokens of their own.
+        self.others = _Words(tokenizer, dtype) if space else self
+
+    def _any(self, text: str) -> bytes:
+        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes | None:
+        if word.isalpha() and max(word) < _OTHER_SCRIPTS:
+            shown = (self.space + word).encode("utf-8").decode("latin-1").translate(_SHOWN)
+            ids = array(self.kind, [token.id for token in self.tokenizer.model.tokenize(shown)]).tobytes()
+        elif not word or word[0].isspace() or word[-1].isspace():
+            ids = None if self.space else self._any(word)
+        elif end := _MARKED.fullmatch(word):
+            ids = self[end[1]] + self.others[end[2]]
+        elif "\n" in word and not any(not line or line[0].isspace() or line[-1].isspace() for line in word.split("\n")):
+            first, *lines = word.split("\n")
+            ids = self[first] + b"".join(self.others["\n"] + self.others[line] for line in lines)
+        else:
+            ids = self._any(self.space + word)
+        self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encode texts with a byte-level BPE of the tokenizers library, each distinct word once.
 
@@ -37,45 +85,21 @@ class TextEncoder:
         small = self.tokenizer.get_vocab_size() <= 1 << 16
         self.dtype = np.dtype("<u2" if small else "<u4")
         self.most_words = most_words
-        #: Bytes that each id stands for: a byte-level vocabulary writes one character for a byte.
-        self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "")
-                               for i in range(self.tokenizer.get_vocab_size())])
-        self.words: dict[str, bytes | None] = {}
-        self.marks: dict[str, bytes] = {}
+        self.words = _Words(self.tokenizer, self.dtype, " ")
 
     def whole(self, texts: Sequence[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=self.dtype).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words that follow a space. Marks at the end of a word of letters are
-        tokens of their own, so the word is looked up without them."""
-        ends = {word: end for word in words if (end := _MARKED.fullmatch(word))}
-        plain = list((words - ends.keys()) | {end[1] for end in ends.values() if end[1] not in self.words})
-        odd = [word for word in plain if not word or word[0].isspace() or word[-1].isspace()]
-        plain = list(set(plain).difference(odd))
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            ids = np.frombuffer(self.whole([" " + " ".join(some)])[0], dtype=self.dtype)
-            stops = np.cumsum([len(word.encode("utf-8")) + 1 for word in some])
-            cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), stops) + 1) * self.dtype.itemsize
-            raw = ids.tobytes()
-            self.words.update((word, raw[a:b]) for word, a, b in zip(some, [0, *cuts.tolist()], cuts.tolist()))
-        self.words.update(dict.fromkeys(odd))
-        marks = list({end[2] for end in ends.values()}.difference(self.marks))
-        self.marks.update(zip(marks, self.whole(marks)))
-        self.words.update((word, self.words[end[1]] + self.marks[end[2]]) for word, end in ends.items())
-
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of every text."""
         parts = [text.split(" ") for text in texts]
         firsts = [part.pop(0) for part in parts]
-        words = set().union(*parts)
-        if len(self.words) > self.most_words:  # words that occur here again are the frequent ones
-            self.words = {word: self.words[word] for word in words if word in self.words}
-        self._learn(words.difference(self.words))
+        if len(self.words) + len(self.words.others) > self.most_words:  # words that occur here again are the frequent ones
+            again = set().union(*parts).intersection(self.words)
+            self.words = _Words(self.tokenizer, self.dtype, " ", {word: self.words[word] for word in again})
         out = []
-        for text, first, ids, part in zip(texts, firsts, self.whole(firsts), parts):
+        for text, first, ids, part in zip(texts, firsts, map(self.words.others.__getitem__, firsts), parts):
             try:
                 if part and (not first or first[-1].isspace()):
                     raise TypeError
