@@ -26,7 +26,8 @@ def _letters() -> np.ndarray:
 
 def top_grams(text: str | None, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The letter n-grams of 1 to 3 places in the lower-cased text with their counts, the
-    most frequent first, ties by value. Words are set off by one space each."""
+    most frequent first, ties by value. Words are set off by one space each. Marks such as
+    accents belong to words, but a text without any letter has no n-grams."""
     points = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     points = _letters()[points]
     space = points == 32
@@ -36,6 +37,8 @@ def top_grams(text: str | None, most: int | None = None) -> tuple[np.ndarray, np
     pairs = points[:-1] << 21 | points[1:]
     grams = np.concatenate([points[points != 32], pairs, pairs[:-1] << 21 | points[2:]])
     grams, counts = np.unique(grams, return_counts=True)
+    if not any(chr(point).isalpha() for point in grams[:np.searchsorted(grams, 1 << 21)].tolist()):
+        return grams[:0], counts[:0]
     order = np.lexsort((grams, -counts))[:most]
     return grams[order], counts[order]
 
