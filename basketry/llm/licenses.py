@@ -46,7 +46,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, n
     phrase stands where all of its pairs are on one diagonal. For a notice,
     diagonals up to ``drift`` words apart are merged, as words put in or left out
     move the rest, and the span counts if it holds at least ``coverage`` of
-    the template's pairs; ``score`` is that share. Null texts have no places.
+    the template's pairs, each once however often it is met; ``score`` is that share. Null texts have no places.
     """
     templates = [(text, label, True) for text, label in (PHRASES if phrases is None else phrases).items()] \
         + [(text, label, False) for label, text in (NOTICES if notices is None else notices).items()]
@@ -65,15 +65,15 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, n
         .where((ascii_lower(F.col("a")) == F.col("one")) & (ascii_lower(F.col("b")) == F.col("two")))
     diagonals = hits.groupBy("doc_id", "text_hash", "template", "label", "exact", "pairs",
                              (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.size(F.collect_set("at")).alias("votes"), F.min("place").alias("start"), (F.max("place") + 1).alias("stop"))
+        F.collect_set("at").alias("met"), F.min("place").alias("start"), (F.max("place") + 1).alias("stop"))
 
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     opens = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > drift)
-    spans = diagonals.where("not exact or votes = pairs") \
+    spans = diagonals.where("not exact or size(met) = pairs") \
         .withColumn("opens", F.coalesce(opens.cast("int"), F.lit(0))).withColumn("span", F.sum("opens").over(along)) \
         .groupBy("doc_id", "text_hash", "template", "label", "exact", "pairs", "span").agg(
-            F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"))
-    return spans.withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))) \
+            F.size(F.array_distinct(F.flatten(F.collect_list("met")))).alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"))
+    return spans.withColumn("score", F.col("votes") / F.col("pairs")) \
         .where((F.col("score") >= coverage) & (F.col("stop") - F.col("start") <= F.col("pairs") + 1 + 2 * drift)) \
         .select("doc_id", "text_hash", "label", "exact", "start", "stop", "score")
 
