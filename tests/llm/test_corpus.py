@@ -262,6 +262,36 @@ def test_lines_within_two_edits_go(spark):
             assert any(edits(t, texts[r.doc_id]) <= 0.2 * max(len(t), len(texts[r.doc_id])) for t in reversed(texts[:r.doc_id]))
 
 
+def test_texts_without_letters_have_no_language(spark):
+    profiles = {"en": languages.top_grams("the end of the letters")[0]}
+    rows = languages.detect_language(corpus(spark, ["\u2764\ufe0f", "e\u0301", "12 + 3", "the end"]), profiles).collect()
+    assert [r.lang_pred for r in sorted(rows)] == ["und", "en", "und", "en"]
+
+
+def test_unlabelled_corpus_keeps_texts_with_letters(spark, scratch):
+    import corpus_pipeline
+    kept = corpus_pipeline.keep_known_languages(spark, corpus(spark, ["some text", None, "12", "é"]), scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3]
+
+
+def test_repeated_phrase_is_no_notice(spark):
+    texts = ["Licensed under CC BY; CC BY, CC BY icons"]
+    assert [r.labels for r in licenses.license_report(corpus(spark, texts)).collect()] == ["cc-by"]
+
+
+def test_ids_equal_those_of_whole_texts(spark):
+    from tokenizers import Tokenizer
+    path = tokens.tokenizer_path()
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    texts = [t or "" for t in ODD] + prose(15) + [
+        "it's  a\n b 'll don't é.!? ä! İ. x²,", "\x1c a \x85 b  c", "one.\nTwo,\n\nThree \n four", "<|endoftext|> a<|endoftext|>.,", "Ω жук ա 日本. a"]
+    found = tokens.TextEncoder(path, most_words=50)
+    for _ in range(2):
+        assert [ids.tolist() for ids in found.encode(texts)] == [
+            e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_licences_are_found_in_place(spark):
     notice = licenses.NOTICES["mit-notice"].replace("free of charge", "wholly free of charge")
     texts = ["Under the MIT License, or the mit-license.", "an apache  LICENSE", notice, "the mit", "apache (c) license"]
