@@ -15,8 +15,12 @@ from basketry.session import checkpoint_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language (no text or no letters); name the language
-    where it is missing. Rows that repeat a ``doc_id`` share its first prediction."""
-    found = languages.detect_language(docs, languages.learn_profiles(docs)) \
+    where it is missing. Rows that repeat a ``doc_id`` share its first prediction. Without any
+    labelled document no language is known, and only those without letters go."""
+    profiles = languages.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.detect_language(docs, profiles) \
         .where(F.col("lang_pred") != languages.UNKNOWN) \
         .groupBy(F.col("doc_id").alias("_doc")).agg(F.min("lang_pred").alias("_lang"))
     known = docs.join(found, F.col("doc_id") == F.col("_doc"))
