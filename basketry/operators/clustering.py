@@ -48,13 +48,14 @@ def _literal_map(mapping: dict) -> Column:
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
 
 
-def _laid_out(rows: DataFrame, measures: Sequence[str], partitions: int = 32) -> DataFrame:
-    """The rows in a layout that depends on their ids alone: k-means draws its first
-    centres by partition and row, so the same rows then give the same clusters
-    on any cluster."""
+def _laid_out(rows: DataFrame, measures: Sequence[str], partition_rows: int = 1_000_000) -> DataFrame:
+    """The rows in a layout that depends on them alone: k-means draws its first centres by
+    partition and row, so the same rows then give the same clusters on any
+    cluster. There are 32 partitions, and more for over 32 x ``partition_rows`` rows."""
     checkpoint_root(rows.sparkSession)
     ids = [c for c in rows.columns if c not in measures] or list(measures)
-    return rows.repartition(partitions, *ids).sortWithinPartitions(*ids).checkpoint()
+    stored = rows.checkpoint()
+    return stored.repartition(max(32, -(-stored.count() // partition_rows)), *ids).sortWithinPartitions(*ids)
 
 
 def kmeans_clusters(features: DataFrame, columns: Sequence[str], k: int = 5, seed: int = 42,
@@ -112,16 +113,18 @@ def silhouette_sweep(features: DataFrame, columns: Sequence[str], ks: Sequence[i
     silhouette is a distributed aggregate against the k cluster summaries.
     """
     spark = features.sparkSession
-    assembled = VectorAssembler(inputCols=list(columns), outputCol="_features").transform(features) \
+    assembled = VectorAssembler(inputCols=list(columns), outputCol="_features").transform(_laid_out(features, columns)) \
         .select("_features").persist(StorageLevel.MEMORY_AND_DISK)
     evaluator = ClusteringEvaluator(featuresCol="_features", predictionCol="_cluster",
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
     rows = []
-    for k in ks:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
-                       predictionCol="_cluster").fit(assembled)
-        rows.append((int(k), float(evaluator.evaluate(model.transform(assembled)))))
-    assembled.unpersist()
+    try:
+        for k in ks:
+            model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
+                           predictionCol="_cluster").fit(assembled)
+            rows.append((int(k), float(evaluator.evaluate(model.transform(assembled)))))
+    finally:
+        assembled.unpersist()
     return spark.createDataFrame(rows, "k int, silhouette double")
 
 

@@ -153,7 +153,7 @@ def recommender_bundle_export(spark: SparkSession, data_dir: str, root: str | No
                               style: str = "timestamp") -> DataFrame:
     """Train on delivered reviewed purchases rated by price and export a versioned
     bundle: factors and id dictionaries, product vectors, profiles and segments."""
-    inter = spend_interactions(spark, data_dir)
+    inter = materialized(spend_interactions(spark, data_dir))
     model, users, items = _fit(spark, inter, "rating", "als_spend")
     factors = collaborative.factor_table(model, users, items)
     vectors = product_vectors(spark, data_dir)

@@ -78,14 +78,14 @@ def latest_version(spark: SparkSession, root: str) -> str:
 
 
 def load_bundle(spark: SparkSession, root: str, version: str | None = None) -> dict:
-    """Artifacts of a named or the latest complete version, plus the model when saved."""
+    """Artifacts of a named or the latest complete version, plus the model, or None if none was saved."""
     version = version or latest_version(spark, root)
     folder = posixpath.join(root, version)
     names = [r["artifact"] for r in spark.read.json(posixpath.join(folder, MANIFEST)).collect()]
     out: dict = {name: spark.read.parquet(posixpath.join(folder, name)) for name in names}
     out["version"] = version
-    try:
-        out["als_model"] = ALSModel.load(posixpath.join(folder, "als_model"))
-    except Exception:
-        out["als_model"] = None
+    saved = posixpath.join(folder, "als_model")
+    path = spark._jvm.org.apache.hadoop.fs.Path(saved)
+    exists = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    out["als_model"] = ALSModel.load(saved) if exists else None
     return out
