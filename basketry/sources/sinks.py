@@ -45,18 +45,19 @@ def register_table(spark: SparkSession, layer: str | None, name: str, location:
     if spark.catalog.tableExists(full):
         same = spark.table(full).schema.jsonValue() == spark.read.parquet(location).schema.jsonValue()
         parted = any(column.isPartition for column in spark.catalog.listColumns(full))
-        if same and not partition_by and not parted:
-            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
-            spark.sql(f"REFRESH TABLE {full}")
-            return full
-        if spark.catalog.getTable(full).tableType != "EXTERNAL":
-            raise ValueError(f"{full} keeps its own files; remove it first to replace it")
-        spark.sql(f"DROP TABLE {full}")
+        if not same or partition_by or parted:
+            if spark.catalog.getTable(full).tableType != "EXTERNAL":
+                raise ValueError(f"{full} keeps its own files; remove it first to replace it")
+            spark.sql(f"DROP TABLE IF EXISTS {full}")
     parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(location).schema)
-    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {parts} LOCATION '{location}'")
+    # Another job may have entered the table in the meantime.
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet {parts} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(full)
+    else:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {full}")
     return full
 
 
