@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import (components, embeddings, fingerprints, languages, licenses, lines, mixing, packing, sharding,
                           similar, token_files, tokens)
@@ -225,6 +226,29 @@ def test_repeated_lines_go(spark):
     assert got == [texts[0], "second body", "", "top of many pages", texts[4], "", None]
 
 
+def test_line_counts_replace_columns_of_their_names(spark):
+    texts = corpus(spark, ["one line\nanother line", "one line\n\nits own line", "one line"])
+    rows = lines.drop_repeated_lines(texts.selectExpr("*", "'x' n_lines", "1.5 n_removed")).orderBy("doc_id").collect()
+    assert [(r.text, r.n_lines, r.n_removed) for r in rows] == [
+        ("one line\nanother line", 2, 0), ("\nits own line", 3, 1), ("", 1, 1)]
+
+
+def test_edit_distance_of_what_differs(spark):
+    rng, pairs = random.Random(7), []
+    for size in [0, 1, 2, 3, 9, 10, 30, 64, 65, 200] * 8:
+        one = "".join(rng.choices("ab é😀", k=size))
+        two = list(one)
+        for _ in range(rng.randrange(2 + size // 3)):
+            at = rng.randrange(len(two) + 1)
+            two[at:at + rng.randrange(3)] = rng.choice(["", "a", "é", "b😀"])
+        pairs += [(one, "".join(two)), ("".join(two), one)]
+    near = spark.createDataFrame(pairs, "one string, two string").select(
+        "one", "two", lines.within_edits(F.col("one"), F.col("two")).alias("near")).collect()
+    assert len({r.near for r in near}) == 2
+    for r in near:
+        assert r.near == (edits(r.one, r.two) <= int(0.2 * max(len(r.one), len(r.two)))), r
+
+
 def test_near_lines_go_though_an_earlier_line_shares_their_ends(spark):
     start, end = "all pages of this site begin with these words", "and they end with a notice about their use"
     middles = ["one two three four five six seven eight", "some quite unlike wording stands just here now",
