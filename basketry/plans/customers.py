@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import customers
+from basketry.operators import affinity, customers
 from basketry.plans.common import silver_lines
 from basketry.plans.segmentation import CLEAN_ORDERS_SQL
 from basketry.sources.sinks import save_table
@@ -27,6 +27,11 @@ def active_customers_any_period(spark: SparkSession, data_dir: str) -> DataFrame
     return customers.active_customers(save_table(sketches, "customer_sketches", layer="gold"))
 
 
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the same customers buy, for 'customers also bought' suggestions and bundles."""
+    return affinity.product_affinity(silver_lines(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect).
 _ORDERS = f"""
 WITH o AS (
@@ -65,3 +70,13 @@ WITH s AS (SELECT DISTINCT customer_state, purchase_yearmonth AS month, customer
 m AS (SELECT DISTINCT month FROM s)
 SELECT s.customer_state, f.month AS from_month, t.month AS to_month, CAST(count(DISTINCT s.customer_id) AS DOUBLE) AS customers
 FROM m f JOIN m t ON f.month <= t.month JOIN s ON s.month BETWEEN f.month AND t.month GROUP BY ALL"""
+
+PRODUCT_AFFINITY_SQL = f"""
+WITH s AS (SELECT DISTINCT customer_id, product_id FROM ({CLEAN_ORDERS_SQL}) WHERE customer_id IS NOT NULL),
+n AS (SELECT count(DISTINCT customer_id) AS everyone FROM s),
+p AS (SELECT product_id, count(*) AS customers FROM s WHERE product_id IS NOT NULL GROUP BY product_id),
+b AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS customers_both
+  FROM s a JOIN s b ON a.customer_id = b.customer_id AND a.product_id < b.product_id GROUP BY ALL HAVING count(*) >= 3)
+SELECT product_a, product_b, customers_both, a.customers AS customers_a, c.customers AS customers_b,
+  customers_both / everyone AS support, customers_both * everyone / (a.customers * c.customers) AS lift
+FROM b JOIN p a ON a.product_id = product_a JOIN p c ON c.product_id = product_b CROSS JOIN n"""
