@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from basketry.operators import clustering, collaborative
 
@@ -124,6 +125,35 @@ def test_factor_top_n_without_seen_items_and_with_few_of_a_category(spark):
         assert lists == want
 
 
+def test_factor_top_n_scores_few_pairs_and_loses_none(spark):
+    rng = np.random.default_rng(8)
+    users = [(f"u{i:03d}", (rng.integers(0, 5) * np.append(rng.normal(1, 0.3, 2), i % 9 == 0)).tolist()) for i in range(400)]
+    items = [(f"i{i:04d}", [*np.round(rng.normal(1, 0.3, 2), 1).tolist(), float(i % 7)], rng.choice(["a", "b", "c", None, ""]))
+             for i in range(2000)]
+    u = spark.createDataFrame(users, "id string, features array<double>")
+    it = spark.createDataFrame(items, "id string, features array<double>, category string")
+    ids = [i for i, _, _ in items]
+    seen = [(user, ids[at]) for user, _ in users for at in rng.integers(0, 2000, 40 if user == "u007" else int(user[1:]) % 4)]
+    best = collaborative.factor_top_n(u, it, 5).where("rank < 3").select("customer_id", "product_id")
+    bought = spark.createDataFrame(seen, "customer_id string, product_id string").union(best)
+    order = ["customer_id", "rank"]
+    for settings in ({}, {"seen": bought, "per_category": 2}):
+        want = collaborative.factor_top_n(u, it, 8, **settings).orderBy(*order).collect()
+        got = collaborative.factor_top_n(u, it, 8, **settings, all_pairs=0, boxes=40).orderBy(*order).collect()
+        assert got == want
+    dealt = u.withColumn("seen", F.lit(None).cast("array<string>"))
+    _, offered = collaborative._boxed(dealt, it.where("category = 'a'"), 8, None, 40, 16)
+    held = offered.where("box >= 0").groupBy("box").count().agg(F.avg("count")).first()[0]
+    assert held < it.where("category = 'a'").count() / 4
+
+
+def test_parts_of_the_best_scores(spark):
+    users = spark.createDataFrame([("u", [1.0, 2.0, 3.0])], "id string, features array<double>")
+    items = spark.createDataFrame([("i", [1.0, 1.0, 1.0]), ("j", [0.0, 1.0, 0.0])], "id string, features array<double>")
+    got = collaborative.factor_top_n(users, items, 2, parts={"one": 1, "rest": 2}).orderBy("rank").collect()
+    assert [(r.product_id, r.score, r.one, r.rest) for r in got] == [("i", 6.0, 1.0, 5.0), ("j", 2.0, 0.0, 2.0)]
+
+
 def test_als_factor_laws_on_review_interactions(spark, data_root):
     from basketry.plans import recommend
     d = f"{data_root}/sf0.001"
