@@ -147,6 +147,21 @@ def test_factor_top_n_scores_few_pairs_and_loses_none(spark):
     assert held < it.where("category = 'a'").count() / 4
 
 
+def test_equal_vectors_are_searched_once(spark, monkeypatch):
+    searched, search = [], collaborative._top_in_boxes
+    monkeypatch.setattr(collaborative, "_top_in_boxes",
+                        lambda users, *rest: searched.append(users.count()) or search(users, *rest))
+    users = [(f"u{i}", [float(i % 3), 1.0]) for i in range(30)] + [("u0", [0.0, 1.0]), (None, [9.0, 1.0])]
+    items = [(f"i{i}", [float(i), 1.0]) for i in range(5)]
+    got = collaborative.factor_top_n(spark.createDataFrame(users, "id string, features array<double>"),
+                                     spark.createDataFrame(items, "id string, features array<double>"), 2).collect()
+    best = {user: features[0] for user, features in users}
+    want = [(u, *((("i0", 1, 1.0), ("i1", 2, 1.0)) if best[u] == 0 else (("i4", 1, 4 * best[u] + 1), ("i3", 2, 3 * best[u] + 1)))[k])
+            for u, _ in users for k in (0, 1)]
+    assert searched == [4]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_parts_of_the_best_scores(spark):
     users = spark.createDataFrame([("u", [1.0, 2.0, 3.0])], "id string, features array<double>")
     items = spark.createDataFrame([("i", [1.0, 1.0, 1.0]), ("j", [0.0, 1.0, 0.0])], "id string, features array<double>")
