@@ -259,6 +259,11 @@ def test_near_lines_go_though_an_earlier_line_shares_their_ends(spark):
     assert [tuple(r) for r in lines.repeated_lines(near, block_rows=1).collect()] == [(2, [0])]
 
 
+def test_line_comparisons_keep_their_tasks(spark):
+    plan = lines.repeated_lines(corpus(spark, ["one line", "one more line"]))._jdf.queryExecution().executedPlan().toString()
+    assert any("REPARTITION_BY_NUM" in row and "_part" in row for row in plan.splitlines())
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
