@@ -243,10 +243,13 @@ def test_edit_distance_of_what_differs(spark):
             two[at:at + rng.randrange(3)] = rng.choice(["", "a", "é", "b😀"])
         pairs += [(one, "".join(two)), ("".join(two), one)]
     near = spark.createDataFrame(pairs, "one string, two string").select(
-        "one", "two", lines.within_edits(F.col("one"), F.col("two")).alias("near")).collect()
+        "one", "two", lines.within_edits(F.col("one"), F.col("two")).alias("near"), lines.letters_allow(
+            F.col("one"), F.col("two"), *(lines.letter_counts(F.col(c)) for c in ("one", "two"))).alias("maybe")).collect()
     assert len({r.near for r in near}) == 2
     for r in near:
         assert r.near == (edits(r.one, r.two) <= int(0.2 * max(len(r.one), len(r.two)))), r
+        assert r.maybe or not r.near, r
+    assert not all(r.maybe for r in near)
 
 
 def test_near_lines_go_though_an_earlier_line_shares_their_ends(spark):
@@ -264,6 +267,17 @@ def test_line_comparisons_keep_their_tasks(spark):
     assert any("REPARTITION_BY_NUM" in row and "_part" in row for row in plan.splitlines())
 
 
+def test_a_large_group_of_lines_is_compared_in_many_tasks(spark):
+    sizes = spark.createDataFrame([(3,), (1500,), (8000,), (640_000,)], "n long")
+    assert [r[0] for r in sizes.select(lines.group_parts(F.col("n"), 2000)).collect()] == [1, 6, 32, 320]
+    end = " and so ends every line of this long group of lines that are otherwise unlike"
+    rng = random.Random(5)
+    starts = ["".join(rng.choices("abcdefghijklmnop ", k=70)) for _ in range(40)]
+    texts = [start + end for start in starts] + [starts[30].replace("a", "z", 3) + end]
+    for block_rows in (8, 2000):
+        assert [tuple(r) for r in lines.repeated_lines(corpus(spark, texts), block_rows).collect()] == [(40, [0])]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
